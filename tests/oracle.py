@@ -29,6 +29,8 @@ def _norm(v):
         if math.isnan(v):
             return "nan"
         return round(v, 6)
+    if isinstance(v, str) and ("\ufffd" in v or "\\x" in v):
+        return "<text of bytes that are not UTF-8>"
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime()
     if isinstance(v, (bytes, bytearray, memoryview)):
