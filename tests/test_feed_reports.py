@@ -50,7 +50,8 @@ def test_green_decode_matches_brute_force(spark, sf001):
         if r["topic"] != "green_tripdata":
             continue
         f = r["value"].decode("utf-8", "replace").split(", ")
-        get = lambda i: f[i] if i < len(f) else None
+        def get(i, f=f):
+            return f[i] if i < len(f) else None
         expected[(r["partition"], r["offset"])] = (get(0), get(5), _py_int(get(7)), _py_float(get(8)),
                                                    _py_int(get(17)), get(19))
     got = {(r.partition, r.offset): (r.VendorID, r.PULocationID, r.passenger_count,
