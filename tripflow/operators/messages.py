@@ -86,10 +86,9 @@ def encode_messages(rows: DataFrame, topic: str, key_field: int = 0,
     return messages, rejected
 
 
-def encode_fields(fields: Column, topic: str, separator: str = MESSAGE_SEPARATOR) -> list[Column]:
-    """``topic, key, value`` columns for an array of text fields (key = field 0)."""
-    return [F.lit(topic).alias("topic"),
-            utf8_bytes(F.coalesce(F.get(fields, 0), F.lit(""))).alias("key"),
+def key_value(fields: Column, separator: str = MESSAGE_SEPARATOR) -> list[Column]:
+    """``key`` (field 0) and ``value`` (all fields joined) bytes for an array of text fields."""
+    return [utf8_bytes(F.coalesce(F.get(fields, 0), F.lit(""))).alias("key"),
             utf8_bytes(F.array_join(fields, separator)).alias("value")]
 
 
