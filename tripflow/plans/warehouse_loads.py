@@ -88,10 +88,17 @@ def trip_domain_violations(spark: SparkSession, landing_root: str, month: str =
 
 
 def green_violations(recs: DataFrame, unparsable: DataFrame, zone_keys: DataFrame) -> DataFrame:
-    """Green trip record violations: field count, type, length and unknown zones."""
-    counted = checks.field_count_violations(recs, unparsable, len(TRIP_TABLE.fields))
-    domain = checks.domain_violations(recs, TRIP_TABLE, TRIP_TEXT_LIMITS)
-    refs = checks.reference_violations(recs, LOCATION_FIELDS, zone_keys)
+    """Green trip record violations: field count, type, length and unknown zones.
+
+    A record without exactly one field per column is reported once as
+    ``field_count``; its fields are not bound to columns, so they get no
+    further checks.
+    """
+    width = len(TRIP_TABLE.fields)
+    counted = checks.field_count_violations(recs, unparsable, width)
+    whole = recs.where(F.size("tokens") == width)
+    domain = checks.domain_violations(whole, TRIP_TABLE, TRIP_TEXT_LIMITS)
+    refs = checks.reference_violations(whole, LOCATION_FIELDS, zone_keys)
     return counted.unionByName(domain).unionByName(refs)
 
 

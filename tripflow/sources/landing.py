@@ -48,15 +48,27 @@ def _globs(root: str, patterns: Sequence[str] | str) -> list[str]:
     return [f"{root.rstrip('/')}/{p}" for p in patterns]
 
 
+def _matching(spark: SparkSession, globs: list[str]) -> list[str]:
+    """The globs that match at least one file (listing only, nothing is read)."""
+    found = []
+    for g in globs:
+        try:
+            spark.read.format("binaryFile").load(g)
+            found.append(g)
+        except AnalysisException:
+            pass
+    return found
+
+
 def list_files(spark: SparkSession, root: str, patterns: Sequence[str] | str) -> DataFrame:
     """Files matching the glob patterns below ``root``: relative name and byte length.
 
     File contents are not read: only the listing is.
     """
-    try:
-        df = spark.read.format("binaryFile").load(_globs(root, patterns))
-    except AnalysisException:
+    globs = _matching(spark, _globs(root, patterns))
+    if not globs:
         return spark.createDataFrame([], FILES)
+    df = spark.read.format("binaryFile").load(globs)
     return df.select(relative_path(F.col("path"), root).alias("source_file"), "length")
 
 
@@ -64,12 +76,12 @@ def read_lines(spark: SparkSession, root: str, patterns: Sequence[str] | str) ->
     """Every line of the matching files as ``(source_file, line_no, line)``.
 
     ``line_no`` is 1-based and exact.  Compressed files (e.g. ``.gz``) are
-    decompressed on read.  No match gives an empty frame.
+    decompressed on read.  Patterns without a match are skipped.
     """
-    try:
-        raw = spark.read.text(_globs(root, patterns))
-    except AnalysisException:
+    globs = _matching(spark, _globs(root, patterns))
+    if not globs:
         return spark.createDataFrame([], LINES)
+    raw = spark.read.text(globs)
     tagged = raw.select(F.col("value").alias("line"),
                         F.col("_metadata.file_path").alias("_file"),
                         F.col("_metadata.file_block_start").alias("_block"),
