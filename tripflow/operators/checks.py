@@ -33,13 +33,28 @@ def parse_declared(raw: Column, data_type: T.DataType) -> Column:
     return raw.try_cast(data_type)
 
 
+VALUES = "field_values"
+
+
+def with_values(recs: DataFrame) -> DataFrame:
+    """Add each record's field values once (unquoted empty fields are NULL).
+
+    Checks and typed projections index this array instead of re-deriving a
+    field from its raw token for every use, which keeps the generated code
+    small.
+    """
+    if VALUES in recs.columns:
+        return recs
+    return recs.withColumn(VALUES, csv.values(F.col("tokens")))
+
+
 def field_value(i: int) -> Column:
-    """Field i of a record's ``tokens`` as a load reads it (unquoted empty is NULL)."""
-    return csv.value(F.get(F.col("tokens"), F.lit(i)))
+    """Field i of a record as a load reads it (needs :func:`with_values`)."""
+    return F.get(F.col(VALUES), F.lit(i))
 
 
 def declared_values(schema: T.StructType) -> list[Column]:
-    """Typed columns bound by position; '' is NULL for non-text columns."""
+    """Typed columns bound by position (needs :func:`with_values`); '' is NULL for non-text columns."""
     out = []
     for i, f in enumerate(schema.fields):
         raw = field_value(i)
@@ -71,10 +86,12 @@ def domain_violations(recs: DataFrame, schema: T.StructType, limits: dict[str, i
         found.append(F.when(bad, F.struct(F.lit(f.name).alias("column_name"), F.lit(kind).alias("violation"))))
     if not found:
         return recs.sparkSession.createDataFrame([], VIOLATIONS)
-    flagged = recs.select("source_file", "line_no",
-                          F.filter(F.array(*found), lambda v: v.isNotNull()).alias("_v"))
-    return (flagged.where(F.size("_v") > 0)
-            .select("source_file", "line_no", F.explode("_v").alias("v"))
+    # Exploding the filtered array drops records without violations; a
+    # separate filter on the array would be pushed below this projection
+    # and evaluate every check twice.
+    flagged = with_values(recs).select("source_file", "line_no",
+                                       F.filter(F.array(*found), lambda v: v.isNotNull()).alias("_v"))
+    return (flagged.select("source_file", "line_no", F.explode("_v").alias("v"))
             .select("source_file", "line_no", "v.column_name", "v.violation"))
 
 
@@ -113,7 +130,7 @@ def reference_violations(recs: DataFrame, columns: dict[str, int], keys: DataFra
         F.struct(F.lit(name).alias("column_name"),
                  F.when(field_value(i) != "", field_value(i)).try_cast("int").alias("id"))
         for name, i in columns.items()]))
-    ids = recs.select("source_file", "line_no", stacked.alias("r")).select(
+    ids = with_values(recs).select("source_file", "line_no", stacked.alias("r")).select(
         "source_file", "line_no", "r.column_name", "r.id").where(F.col("id").isNotNull())
     known = broadcast_if_small(keys.select(F.col("location_id").alias("_key")))
     return (ids.join(known, F.col("id") == F.col("_key"), "left_anti")

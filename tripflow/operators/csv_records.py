@@ -24,16 +24,35 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 MISSING_TOKENS = ("NA",)
 
 
+def parsed_lines(lines: DataFrame, with_values: bool = False) -> DataFrame:
+    """Data lines (header excluded) with ``_ok`` (the line parses) and raw ``tokens``.
+
+    ``with_values`` adds ``field_values`` (unquoted; unquoted empty is
+    NULL).  Checkpoint the result when several checks read it: each then
+    indexes stored arrays instead of splitting the line again.
+    """
+    data = (lines.where(F.col("line_no") > 1)
+            .select("source_file", "line_no", "line", csv.parses(F.col("line")).alias("_ok"),
+                    csv.tokens(F.col("line")).alias("tokens")))
+    if with_values:
+        data = data.withColumn("field_values", csv.values(F.col("tokens")))
+    return data
+
+
+def split_parsed(data: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(records, unparsable)`` from :func:`parsed_lines` output."""
+    good = data.where("_ok").drop("_ok", "line")
+    bad = data.where(~F.col("_ok")).select("source_file", "line_no", "line")
+    return good, bad
+
+
 def records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Data lines (header excluded) split into raw tokens, and the lines that do not parse.
 
     Returns ``(records, unparsable)``; records carry ``tokens`` (quotes
     kept, see :mod:`tripflow.functions.csv`).
     """
-    data = lines.where(F.col("line_no") > 1).withColumn("_ok", csv.parses(F.col("line")))
-    good = data.where("_ok").select("source_file", "line_no", csv.tokens(F.col("line")).alias("tokens"))
-    bad = data.where(~F.col("_ok")).select("source_file", "line_no", "line")
-    return good, bad
+    return split_parsed(parsed_lines(lines))
 
 
 def headers(lines: DataFrame) -> DataFrame:
@@ -90,18 +109,42 @@ def type_of(any_value, all_int, all_dec, all_ts, timestamps: bool, empty: str |
     return "string"
 
 
-def infer_types(recs: DataFrame, names: Sequence[str], timestamps: bool = False,
+def named_texts(recs: DataFrame, lines: DataFrame, names: Sequence[str],
+                keep: Sequence[str] = ()) -> DataFrame:
+    """One text column per name (missing values NULL), bound by each file's header.
+
+    Each file's header positions are resolved once in the small header table
+    (broadcast), and each record's fields are unquoted once, so every column
+    is a plain array lookup: the generated code stays small however many
+    columns there are.
+    """
+    positions = headers(lines).select(
+        "source_file", *[(F.array_position("header", F.lit(n)) - 1).cast("int").alias(f"_p{i}")
+                         for i, n in enumerate(names)])
+    joined = (recs.join(broadcast_if_small(positions), "source_file")
+              .withColumn("_t", csv.texts(F.col("tokens"))))
+
+    def present(i: int) -> Column:
+        text = F.get(F.col("_t"), F.col(f"_p{i}"))
+        return F.when(~missing(text), text)
+    return joined.select(*keep, *[present(i).alias(n) for i, n in enumerate(names)])
+
+
+def infer_types(texts: DataFrame, names: Sequence[str], timestamps: bool = False,
                 empty: str | None = "string") -> dict[str, str | None]:
-    """Detected type per column name over all records (one aggregate row).
+    """Detected type per column over :func:`named_texts` output.
 
-    A column without any value gets ``empty``.
+    Columns are unpivoted to (name, text) and reduced per name by a partial
+    aggregate; the result has one small row per column.  A column without
+    any value gets ``empty``.
     """
-    aggs = []
-    for i, n in enumerate(names):
-        aggs += [f.alias(f"c{i}_{j}") for j, f in enumerate(kind_flags(by_name(n)))]
-    row = recs.agg(*aggs).first()
-    return {n: type_of(*(row[f"c{i}_{j}"] for j in range(4)), timestamps=timestamps, empty=empty)
-            for i, n in enumerate(names)}
+    cells = texts.select(F.explode(F.array(*[
+        F.struct(F.lit(n).alias("name"), F.col(n).alias("text")) for n in names])).alias("c"))
+    flags = kind_flags(F.col("c.text"))
+    rows = (cells.groupBy(F.col("c.name").alias("name"))
+            .agg(*[f.alias(f"f{j}") for j, f in enumerate(flags)]).collect())
+    found = {r.name: type_of(r.f0, r.f1, r.f2, r.f3, timestamps=timestamps, empty=empty) for r in rows}
+    return {n: found.get(n, empty) for n in names}
 
 
 def typed(text: Column, type_name: str) -> Column:
@@ -117,8 +160,8 @@ def typed(text: Column, type_name: str) -> Column:
 
 
 def typed_columns(types: dict[str, str], timestamp_columns: Sequence[str] = ()) -> list[Column]:
-    """One typed column per name; ``timestamp_columns`` are parsed as timestamps."""
-    return [typed(by_name(n), "timestamp" if n in timestamp_columns else t).alias(n)
+    """One typed column per :func:`named_texts` column; ``timestamp_columns`` are parsed as timestamps."""
+    return [typed(F.col(n), "timestamp" if n in timestamp_columns else t).alias(n)
             for n, t in types.items()]
 
 

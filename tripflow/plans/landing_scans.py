@@ -168,11 +168,11 @@ def yellow_scan(spark: SparkSession, landing_root: str, months: Sequence[str] |
     patterns = [yellow_files(m) for m in months] if months else [yellow_files()]
     lines = read_lines(spark, landing_root, patterns).checkpoint()
     recs, _bad = rec.records(lines)
-    bound = rec.with_header(recs, lines)
     names = rec.column_names(rec.headers(lines))
     if columns is not None:
         names = [n for n in names if n in columns]
-    types = rec.infer_types(bound, names, empty=None)
+    texts = rec.named_texts(recs, lines, names, keep=("source_file", "line_no"))
+    types = rec.infer_types(texts, names, empty=None)
     known = known_types or {}
     for n, t in list(types.items()):
         if n in YELLOW_TIMESTAMPS:
@@ -181,7 +181,7 @@ def yellow_scan(spark: SparkSession, landing_root: str, months: Sequence[str] |
             types[n] = known.get(n, "string")
         elif n in known and known[n] != t:
             raise ValueError(f"column {n} holds {t} values but the table has {known[n]}")
-    return bound.select(
+    return texts.select(
         F.regexp_extract("source_file", YELLOW_NAME, 1).alias("source_month"),
         "source_file", (F.col("line_no") - 2).alias("index"),
         *rec.typed_columns(types, YELLOW_TIMESTAMPS))

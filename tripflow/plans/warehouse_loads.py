@@ -33,8 +33,8 @@ class LoadResult:
 
 
 def _zone_records(spark: SparkSession, landing_root: str) -> DataFrame:
-    recs, _bad = rec.records(read_lines(spark, landing_root, ZONE_FILE))
-    return recs
+    parsed = rec.parsed_lines(read_lines(spark, landing_root, ZONE_FILE), with_values=True)
+    return rec.split_parsed(parsed.checkpoint())[0]
 
 
 def zone_key_rows(recs: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def zone_key_violations(spark: SparkSession, landing_root: str) -> DataFrame:
 def trip_domain_violations(spark: SparkSession, landing_root: str, month: str = "2019-01") -> DataFrame:
     """Raw values of the zone and green files that do not fit their declared types."""
     zone = checks.domain_violations(_zone_records(spark, landing_root), ZONE_TABLE, ZONE_LIMITS)
-    green_recs, _bad = rec.records(read_lines(spark, landing_root, green_files(month)))
+    green_recs, _bad = _green_records(spark, landing_root, month)
     green = checks.domain_violations(green_recs, TRIP_TABLE, TRIP_TEXT_LIMITS)
     return zone.unionByName(green)
 
@@ -103,8 +103,9 @@ def green_violations(recs: DataFrame, unparsable: DataFrame, zone_keys: DataFram
 
 
 def _green_records(spark: SparkSession, landing_root: str, month: str) -> tuple[DataFrame, DataFrame]:
-    lines = read_lines(spark, landing_root, green_files(month)).checkpoint()
-    return rec.records(lines)
+    """Green records with their field values, and unparsable lines; lines are checkpointed once."""
+    parsed = rec.parsed_lines(read_lines(spark, landing_root, green_files(month)), with_values=True)
+    return rec.split_parsed(parsed.checkpoint())
 
 
 def load_green_trips(spark: SparkSession, landing_root: str, zones: DataFrame, trip_table: str,
