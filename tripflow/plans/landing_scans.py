@@ -149,7 +149,7 @@ def gzip_csv_scan(spark: SparkSession, landing_root: str) -> DataFrame:
 
 def csv_schema_discovery(spark: SparkSession, landing_root: str) -> DataFrame:
     """Column names and detected types (bigint, double, timestamp, string) of every landing file."""
-    lines = read_lines(spark, landing_root, ["*/*.csv", "*/*/*.csv", "*/*/*.csv.gz"])
+    lines = read_lines(spark, landing_root, ["*/*.csv", "*/*/*.csv", "*/*/*.csv.gz"]).checkpoint()
     return rec.schema_discovery(lines)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tripflow.operators import checks
 from tripflow.operators import csv_records as rec
+from tripflow.operators.joins import broadcast_if_small
 from tripflow.plans.landing_scans import ZONE_FILE, green_files
 from tripflow.schemas import TRIP_TABLE, TRIP_TEXT_LIMITS, ZONE_TABLE, ZONE_TEXT_LIMIT
 from tripflow.sources import warehouse
@@ -152,7 +153,8 @@ def warehouse_initial_load(spark: SparkSession, landing_root: str, warehouse_dir
     recs, bad = _green_records(spark, landing_root, month)
     found = green_violations(recs, bad, zones)
     per_file = found.groupBy("source_file").agg(F.count(F.lit(1)).alias("violation_count")).checkpoint()
-    clean = recs.join(per_file, "source_file", "left_anti")
+    # One row per file: broadcast, so a file holding most rows is not one task.
+    clean = recs.join(broadcast_if_small(per_file), "source_file", "left_anti")
     written = clean.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_written")).checkpoint()
     if not written.isEmpty():
         warehouse.append(clean.select(*checks.declared_values(TRIP_TABLE)), trip_table)
