@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
-from pyspark.sql import types as T
 
 from tripflow.functions import csv
 from tripflow.functions.time import DATETIME_TEXT, parse_timestamp
@@ -61,11 +60,6 @@ def headers(lines: DataFrame) -> DataFrame:
             .select("source_file", csv.texts(csv.tokens(F.col("line"))).alias("header")))
 
 
-def with_header(recs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Attach each file's header names to its records (one small row per file)."""
-    return recs.join(broadcast_if_small(headers(lines)), "source_file")
-
-
 def column_names(hdrs: DataFrame) -> list[str]:
     """Union of header names in first-seen order (files in name order)."""
     names: list[str] = []
@@ -81,12 +75,6 @@ def missing(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
     return text.isNull() | (text == "") | text.isin(list(tokens))
 
 
-def by_name(name: str) -> Column:
-    """Field text of column ``name`` in a record that carries ``header`` and ``tokens``."""
-    pos = F.array_position(F.col("header"), F.lit(name))
-    return F.when(pos > 0, csv.unquote(F.get(F.col("tokens"), (pos - 1).cast("int"))))
-
-
 def kind_flags(text: Column) -> list[Column]:
     """Aggregates telling whether all non-missing texts are ints, decimals, datetimes."""
     present = ~missing(text)
