@@ -22,6 +22,7 @@ def test_feed_union_and_counts_match_sql(spark, data_root, scale):
     assert_same(fr.pickup_counts_per_topic(spark, folder), fr.PICKUP_COUNTS_PER_TOPIC_SQL, folder)
     assert_same(fr.pickup_counts_batch(spark, folder), fr.PICKUP_COUNTS_SQL, folder)
     assert_same(fr.fhv_message_decode(spark, folder), fr.FHV_MESSAGE_DECODE_SQL, folder)
+    assert_same(fr.feed_publish_delay(spark, folder), fr.FEED_PUBLISH_DELAY_SQL, folder)
 
 
 def _py_int(text):

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from tripflow.functions.text import (field_at, field_text, join_fields, lenient_cast,
                                      split_fields, utf8_bytes, utf8_text)
+from tripflow.functions.time import parse_timestamp
 from tripflow.schemas import FHV_MESSAGE, GREEN_MESSAGE, MESSAGE_SEPARATOR
 
 FIELDS = "_fields"
@@ -127,3 +128,30 @@ def decode_quality(messages: DataFrame, expected_fields: dict[str, int]) -> Data
                  F.sum("long").cast("bigint").alias("long_records"),
                  F.sum("bad").cast("bigint").alias("invalid_utf8"),
                  (F.sum("copies") - F.count(F.lit(1))).alias("repeated")))
+
+
+# Publish-delay buckets: upper bounds in seconds, in order, and their labels.
+DELAY_BUCKETS = ((3600, "under_1h"), (86400, "under_1d"), (7 * 86400, "under_7d"))
+
+
+def publish_delay(messages: DataFrame, pickup_field: dict[str, int]) -> DataFrame:
+    """Messages per topic by how long after the trip's pickup they were published.
+
+    The pickup time is the message field at ``pickup_field[topic]``, read as
+    ``YYYY-MM-DD HH:MM:SS``; the delay is the publish ``timestamp`` minus
+    that time.  Buckets: before_pickup, under_1h, under_1d, under_7d,
+    over_7d, and no_pickup when the field is missing or not a time.
+    """
+    fields = value_fields()
+    pickup_text = F.lit(None).cast("string")
+    for topic, i in pickup_field.items():
+        pickup_text = F.when(F.col("topic") == topic, field_at(fields, i)).otherwise(pickup_text)
+    pickup = parse_timestamp(pickup_text)
+    delay = F.timestamp_diff("SECOND", pickup, F.col("timestamp"))
+    bucket = F.when(pickup.isNull(), "no_pickup").when(delay < 0, "before_pickup")
+    for bound, label in DELAY_BUCKETS:
+        bucket = bucket.when(delay < bound, label)
+    bucket = bucket.otherwise("over_7d")
+    return (messages.where(F.col("topic").isin(list(pickup_field)))
+            .groupBy("topic", bucket.alias("delay_bucket"))
+            .agg(F.count(F.lit(1)).alias("messages")))

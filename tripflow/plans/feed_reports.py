@@ -69,6 +69,18 @@ def feed_decode_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
                               {GREEN_TOPIC: len(GREEN_MESSAGE.fields), FHV_TOPIC: len(FHV_MESSAGE.fields)})
 
 
+def feed_publish_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages per topic by delay between pickup and publishing.
+
+    Messages arrive from hours to weeks after the trip, which is why the
+    running counts keep all-time state rather than event-time windows with a
+    watermark that would drop late messages.
+    """
+    pickup_field = {GREEN_TOPIC: GREEN_MESSAGE.fieldNames().index("lpep_pickup_datetime"),
+                    FHV_TOPIC: FHV_MESSAGE.fieldNames().index("pickup_datetime")}
+    return msg.publish_delay(read_table(spark, tables_dir, "feed_message"), pickup_field)
+
+
 def fhv_message_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """FHV trip rows as keyed delimited messages (rows that would shift are refused)."""
     messages, _rejected = msg.encode_messages(read_table(spark, tables_dir, "fhv_trip"), FHV_TOPIC)
@@ -128,3 +140,21 @@ SELECT "partition", "offset",
 FROM (SELECT "partition", "offset", string_split(CAST(value AS VARCHAR), ', ') AS f
       FROM feed_message WHERE topic = 'fhv_tripdata')
 """
+
+FEED_PUBLISH_DELAY_SQL = r"""
+WITH m AS (
+  SELECT topic, "timestamp" AS published,
+         CASE WHEN len(f) > 1 AND regexp_matches(f[2], '^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$')
+              THEN TRY_CAST(f[2] AS TIMESTAMP) END AS pickup
+  FROM (SELECT topic, "timestamp", string_split(CAST(value AS VARCHAR), ', ') AS f FROM feed_message
+        WHERE topic IN ('green_tripdata', 'fhv_tripdata')))
+SELECT topic,
+       CASE WHEN pickup IS NULL THEN 'no_pickup'
+            WHEN date_diff('second', pickup, published) < 0 THEN 'before_pickup'
+            WHEN date_diff('second', pickup, published) < 3600 THEN 'under_1h'
+            WHEN date_diff('second', pickup, published) < 86400 THEN 'under_1d'
+            WHEN date_diff('second', pickup, published) < 604800 THEN 'under_7d'
+            ELSE 'over_7d' END AS delay_bucket,
+       count(*) AS messages
+FROM m GROUP BY 1, 2
+"""
