@@ -154,33 +154,44 @@ def csv_schema_discovery(spark: SparkSession, landing_root: str) -> DataFrame:
 
 
 def yellow_scan(spark: SparkSession, landing_root: str, months: Sequence[str] | None = None,
-                columns: Sequence[str] | None = None, known_types: dict[str, str] | None = None) -> DataFrame:
+                columns: Sequence[str] | None = None, known_types: dict[str, str] | None = None,
+                types: dict[str, str] | None = None) -> DataFrame:
     """Yellow files bound by header, typed by inference, with file, month and row index.
 
     Timestamps columns are parsed; other columns are bigint when all values
     are integers, double when all are decimal numbers, else text.  Empty and
     ``NA`` fields are NULL.  ``index`` is the 0-based data row position in
-    its file.  The lines are checkpointed once, since inference and the
-    typed projection both read them.  ``known_types`` (e.g. an existing
-    table's) types columns that hold no value here, and a column whose values
-    contradict its known type is an error rather than a silent cast.
+    its file.  ``known_types`` (e.g. an existing table's) types columns that
+    hold no value here, and a column whose values contradict its known type
+    is an error rather than a silent cast.
+
+    ``types`` declares the columns and their types outright (a report that
+    needs only a few columns): no inference pass is made.  Otherwise the
+    lines are checkpointed once, since inference and the typed projection
+    both read them.
     """
     patterns = [yellow_files(m) for m in months] if months else [yellow_files()]
-    lines = read_lines(spark, landing_root, patterns).checkpoint()
-    recs, _bad = rec.records(lines)
-    names = rec.column_names(rec.headers(lines))
-    if columns is not None:
-        names = [n for n in names if n in columns]
-    texts = rec.named_texts(recs, lines, names, keep=("source_file", "line_no"))
-    types = rec.infer_types(texts, names, empty=None)
-    known = known_types or {}
-    for n, t in list(types.items()):
-        if n in YELLOW_TIMESTAMPS:
-            types[n] = "timestamp"
-        elif t is None:
-            types[n] = known.get(n, "string")
-        elif n in known and known[n] != t:
-            raise ValueError(f"column {n} holds {t} values but the table has {known[n]}")
+    lines = read_lines(spark, landing_root, patterns)
+    if types is not None:
+        recs, _bad = rec.records(lines)
+        names = list(types)
+        texts = rec.named_texts(recs, lines, names, keep=("source_file", "line_no"))
+    else:
+        lines = lines.checkpoint()
+        recs, _bad = rec.records(lines)
+        names = rec.column_names(rec.headers(lines))
+        if columns is not None:
+            names = [n for n in names if n in columns]
+        texts = rec.named_texts(recs, lines, names, keep=("source_file", "line_no"))
+        types = rec.infer_types(texts, names, empty=None)
+        known = known_types or {}
+        for n, t in list(types.items()):
+            if n in YELLOW_TIMESTAMPS:
+                types[n] = "timestamp"
+            elif t is None:
+                types[n] = known.get(n, "string")
+            elif n in known and known[n] != t:
+                raise ValueError(f"column {n} holds {t} values but the table has {known[n]}")
     return texts.select(
         F.regexp_extract("source_file", YELLOW_NAME, 1).alias("source_month"),
         "source_file", (F.col("line_no") - 2).alias("index"),
@@ -195,8 +206,9 @@ def yellow_csv_scan_inferred(spark: SparkSession, landing_root: str,
 
 def file_row_ordinal(spark: SparkSession, landing_root: str) -> DataFrame:
     """Each yellow data row with its exact 0-based position in its file."""
-    return yellow_scan(spark, landing_root, columns=["tpep_pickup_datetime", "total_amount"]).select(
-        "source_file", "index", "tpep_pickup_datetime", F.col("total_amount").cast("double"))
+    types = {"tpep_pickup_datetime": "timestamp", "total_amount": "double"}
+    return yellow_scan(spark, landing_root, types=types).select(
+        "source_file", "index", "tpep_pickup_datetime", "total_amount")
 
 
 def yellow_file_months(spark: SparkSession, landing_root: str) -> DataFrame:
