@@ -24,14 +24,23 @@ def _guarded(line: Column) -> Column:
     return F.concat(F.lit(","), line)
 
 
+def _unquoted(line: Column) -> Column:
+    return F.instr(line, '"') == 0
+
+
 def parses(line: Column) -> Column:
-    """True when the line is a well-formed CSV record."""
-    return _guarded(line).rlike(_RECORD)
+    """True when the line is a well-formed CSV record (always, without quotes)."""
+    return _unquoted(line) | _guarded(line).rlike(_RECORD)
 
 
 def tokens(line: Column) -> Column:
-    """Raw fields of a line, quotes kept (an empty line is one empty field)."""
-    return F.regexp_extract_all(_guarded(line), F.lit(_TOKEN), 1)
+    """Raw fields of a line, quotes kept (an empty line is one empty field).
+
+    A line without quotes is split on commas directly; only lines with
+    quotes take the slower regular expression.
+    """
+    return F.when(_unquoted(line), F.split(line, ",", -1)).otherwise(
+        F.regexp_extract_all(_guarded(line), F.lit(_TOKEN), 1))
 
 
 def unquote(token: Column) -> Column:

@@ -102,18 +102,17 @@ def named_texts(recs: DataFrame, lines: DataFrame, names: Sequence[str],
     """One text column per name (missing values NULL), bound by each file's header.
 
     Each file's header positions are resolved once in the small header table
-    (broadcast), and each record's fields are unquoted once, so every column
-    is a plain array lookup: the generated code stays small however many
-    columns there are.
+    (broadcast), so every column is an array lookup plus unquoting of that
+    one field, all in generated code; the generated code stays small however
+    many columns there are.
     """
     positions = headers(lines).select(
         "source_file", *[(F.array_position("header", F.lit(n)) - 1).cast("int").alias(f"_p{i}")
                          for i, n in enumerate(names)])
-    joined = (recs.join(broadcast_if_small(positions), "source_file")
-              .withColumn("_t", csv.texts(F.col("tokens"))))
+    joined = recs.join(broadcast_if_small(positions), "source_file")
 
     def present(i: int) -> Column:
-        text = F.get(F.col("_t"), F.col(f"_p{i}"))
+        text = csv.unquote(F.get(F.col("tokens"), F.col(f"_p{i}")))
         return F.when(~missing(text), text)
     return joined.select(*keep, *[present(i).alias(n) for i, n in enumerate(names)])
 

@@ -170,7 +170,7 @@ def yellow_scan(spark: SparkSession, landing_root: str, months: Sequence[str] |
     lines are checkpointed once, since inference and the typed projection
     both read them.
     """
-    patterns = [yellow_files(m) for m in months] if months else [yellow_files()]
+    patterns = [yellow_files("{" + ",".join(months) + "}")] if months else [yellow_files()]
     lines = read_lines(spark, landing_root, patterns)
     if types is not None:
         recs, _bad = rec.records(lines)

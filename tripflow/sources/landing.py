@@ -50,6 +50,11 @@ def _globs(root: str, patterns: Sequence[str] | str) -> list[str]:
 
 def _matching(spark: SparkSession, globs: list[str]) -> list[str]:
     """The globs that match at least one file (listing only, nothing is read)."""
+    try:
+        spark.read.format("binaryFile").load(globs)
+        return globs
+    except AnalysisException:
+        pass
     found = []
     for g in globs:
         try:
