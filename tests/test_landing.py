@@ -157,6 +157,22 @@ def test_month_reloads(spark, scratch):
     assert todo == {"2019-02": 0, "2019-03": 0}
 
 
+def test_initial_load_reports_each_file(spark, scratch):
+    write(scratch, "zones/taxi_zone_lookup.csv", [ZONE_HEADER, '1,"A","Zone 1","Yellow"', '2,"B","Zone 2","x"'])
+    write(scratch, "green/b1/green_tripdata_2019-01.csv", [GREEN_HEADER, green_line(), green_line(pu="2")])
+    write(scratch, "green/b2/green_tripdata_2019-01.csv", [GREEN_HEADER, green_line(), green_line(pu="9")])
+    result = wl.initial_load(spark, scratch, f"{scratch}/wh")
+    files = {r.source_file: tuple(r)[1:] for r in result.files.collect()}
+    assert files == {"zones/taxi_zone_lookup.csv": ("loaded", 2, 0),
+                     "green/b1/green_tripdata_2019-01.csv": ("loaded", 2, 0),
+                     "green/b2/green_tripdata_2019-01.csv": ("rejected", 0, 1)}
+    assert [tuple(r) for r in result.violations.collect()] == [
+        ("green/b2/green_tripdata_2019-01.csv", 3, "pu_location_id", "unknown_zone")]
+    assert spark.read.parquet(f"{scratch}/wh/trip").count() == 2
+    missing = ml.load_month(spark, scratch, f"{scratch}/wh/yellow", "2019-04")
+    assert (missing.status, missing.files, missing.rows_written) == ("missing", 0, 0)
+
+
 def test_backfill_skips_and_reports_missing(spark, scratch):
     table = f"{scratch}/wh/yellow"
     for m in ("2019-01", "2019-03"):

@@ -138,20 +138,33 @@ def green_csv_scan_declared(spark: SparkSession, landing_root: str, month: str =
         *checks.declared_values(TRIP_TABLE))
 
 
+@dataclass
+class InitialLoad:
+    """Per-file outcome of the initial load, and every violation of the rejected files."""
+
+    files: DataFrame
+    violations: DataFrame
+
+
 def warehouse_initial_load(spark: SparkSession, landing_root: str, warehouse_dir: str,
                            month: str = "2019-01") -> DataFrame:
+    """Set up the warehouse; one row per input file with status, rows written and violations."""
+    return initial_load(spark, landing_root, warehouse_dir, month).files
+
+
+def initial_load(spark: SparkSession, landing_root: str, warehouse_dir: str,
+                 month: str = "2019-01") -> InitialLoad:
     """Create both tables, load the zone lookup, then each green file all or nothing.
 
     Green files are checked together but decided one by one: only the rows of
-    files without violations are appended, in one write.  Returns one row
-    per file: status, rows written and violation count.
+    files without violations are appended, in one write.
     """
     zone_table, trip_table = f"{warehouse_dir}/taxi_zone", f"{warehouse_dir}/trip"
     warehouse.create_if_absent(spark, trip_table, TRIP_TABLE)
     zone = load_zone_lookup(spark, landing_root, zone_table)
     zones = warehouse.read_at(spark, zone_table, ZONE_TABLE)
     recs, bad = _green_records(spark, landing_root, month)
-    found = green_violations(recs, bad, zones)
+    found = green_violations(recs, bad, zones).checkpoint()
     per_file = found.groupBy("source_file").agg(F.count(F.lit(1)).alias("violation_count")).checkpoint()
     # One row per file: broadcast, so a file holding most rows is not one task.
     clean = recs.join(broadcast_if_small(per_file), "source_file", "left_anti")
@@ -168,4 +181,4 @@ def warehouse_initial_load(spark: SparkSession, landing_root: str, warehouse_dir
     zone_row = spark.createDataFrame(
         [(ZONE_FILE, "loaded" if zone_count == 0 else "rejected", zone.rows_written, zone_count)],
         "source_file string, status string, rows_written bigint, violation_count bigint")
-    return zone_row.unionByName(green)
+    return InitialLoad(zone_row.unionByName(green), zone.violations.unionByName(found))
