@@ -16,12 +16,18 @@ from tripflow.operators.joins import broadcast_if_small, zone_role
 
 PICKUP = "lpep_pickup_datetime"
 DROPOFF = "lpep_dropoff_datetime"
-CENTS = "decimal(18,2)"
+CENTS = "decimal(38,2)"
 
 
 def cents(c: str | Column) -> Column:
-    """A stored float rounded to 2 decimals as an exact decimal."""
-    return (F.col(c) if isinstance(c, str) else c).cast(CENTS)
+    """A stored float rounded to 2 decimals as an exact decimal.
+
+    NaN and infinities have no decimal value and count as NULL, so one such
+    value cannot abort a whole report.
+    """
+    v = F.col(c) if isinstance(c, str) else c
+    finite = ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
+    return F.when(finite, v.cast(CENTS))
 
 
 def sum_cents(c: str | Column) -> Column:
