@@ -41,6 +41,19 @@ def field_at(fields: Column, index: int) -> Column:
     return F.get(fields, F.lit(index))
 
 
+def field_bytes_at(text: Column, index: int, separator: str = MESSAGE_SEPARATOR) -> Column:
+    """0-based field of undecoded text, keeping its exact bytes; NULL past the end.
+
+    ``split`` decodes the text and replaces bytes that are not UTF-8, so two
+    different bad byte sequences could look alike; ``substring_index`` cuts
+    the raw bytes instead.  The field count comes from ``split``: decoding
+    never adds or removes a separator.
+    """
+    count = F.size(split_fields(text, separator))
+    inner = F.substring_index(F.substring_index(text, separator, index + 1), separator, -1)
+    return F.when(count > index, inner)
+
+
 def lenient_int(text: Column) -> Column:
     """Text to int the way a lenient cast reads it.
 

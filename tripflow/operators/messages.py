@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql import types as T
 
-from tripflow.functions.text import (field_at, field_text, join_fields, lenient_cast,
+from tripflow.functions.text import (field_at, field_bytes_at, field_text, join_fields, lenient_cast,
                                      split_fields, utf8_bytes, utf8_text)
 from tripflow.functions.time import parse_timestamp
 from tripflow.schemas import FHV_MESSAGE, GREEN_MESSAGE, MESSAGE_SEPARATOR
@@ -43,11 +43,15 @@ def decode_messages(messages: DataFrame, schema: T.StructType,
 
 
 def location_fields(messages: DataFrame, schema: T.StructType) -> DataFrame:
-    """Pickup and drop-off location text of one feed, by its schema's positions."""
+    """Pickup and drop-off location text of one feed, by its schema's positions.
+
+    The fields keep their exact bytes, so counts group values that are not
+    valid UTF-8 by those bytes.
+    """
     names = schema.fieldNames()
-    fields = value_fields()
-    return messages.select(field_at(fields, names.index("PULocationID")).alias("PULocationID"),
-                           field_at(fields, names.index("DOLocationID")).alias("DOLocationID"))
+    text = utf8_text("value")
+    return messages.select(field_bytes_at(text, names.index("PULocationID")).alias("PULocationID"),
+                           field_bytes_at(text, names.index("DOLocationID")).alias("DOLocationID"))
 
 
 def union_feeds(*feeds: DataFrame) -> DataFrame:
