@@ -203,3 +203,18 @@ def test_schema_discovery_and_union_by_name(spark, scratch):
     shape = {r.source_file: (r.column_count, r.row_count) for r in ls.gzip_csv_scan(spark, scratch).collect()}
     assert shape == {"yellow/b1/yellow_tripdata_2019-05.csv.gz": (19, 3),
                      "yellow/b1/yellow_tripdata_2019-01.csv.gz": (18, 1)}
+
+
+def test_month_types_widen_but_never_narrow(spark, scratch):
+    import pytest
+    table = f"{scratch}/wh/yellow"
+    write(scratch, "yellow/b1/yellow_tripdata_2019-01.csv.gz", [YELLOW_HEADER, yellow_line("2019-01-05 10:00:00")])
+    write(scratch, "yellow/b1/yellow_tripdata_2019-02.csv.gz", [YELLOW_HEADER, yellow_line("2019-02-05 10:00:00", "12")])
+    ml.load_month(spark, scratch, table, "2019-01")
+    ml.load_month(spark, scratch, table, "2019-02")
+    rows = spark.read.parquet(table).select("source_month", "total_amount").collect()
+    assert sorted((r.source_month, r.total_amount) for r in rows) == [("2019-01", 10.5), ("2019-02", 12.0)]
+    write(scratch, "yellow/b1/yellow_tripdata_2019-03.csv.gz",
+          [YELLOW_HEADER, yellow_line("2019-03-05 10:00:00", passengers="1.5")])
+    with pytest.raises(ValueError):
+        ml.load_month(spark, scratch, table, "2019-03")

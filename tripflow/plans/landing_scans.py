@@ -28,6 +28,8 @@ from tripflow.streaming.sinks import TopicSink
 ZONE_FILE = "zones/taxi_zone_lookup.csv"
 DEFAULT_MONTH = "2019-01"
 YELLOW_NAME = r"yellow_tripdata_([0-9]{4}-[0-9]{2})\.csv\.gz$"
+# Detected types a table column of the key type can take without loss.
+WIDENS_TO = {"double": ("bigint",), "string": ("bigint", "double", "timestamp")}
 # The two timestamp columns the yellow files name.
 YELLOW_TIMESTAMPS = ("tpep_pickup_datetime", "tpep_dropoff_datetime")
 
@@ -162,8 +164,9 @@ def yellow_scan(spark: SparkSession, landing_root: str, months: Sequence[str] |
     are integers, double when all are decimal numbers, else text.  Empty and
     ``NA`` fields are NULL.  ``index`` is the 0-based data row position in
     its file.  ``known_types`` (e.g. an existing table's) types columns that
-    hold no value here, and a column whose values contradict its known type
-    is an error rather than a silent cast.
+    hold no value here or whose values fit it without loss (integers in a
+    double column, anything in a text column); values that do not fit are
+    an error rather than a silent cast.
 
     ``types`` declares the columns and their types outright (a report that
     needs only a few columns): no inference pass is made.  Otherwise the
@@ -191,7 +194,9 @@ def yellow_scan(spark: SparkSession, landing_root: str, months: Sequence[str] |
             elif t is None:
                 types[n] = known.get(n, "string")
             elif n in known and known[n] != t:
-                raise ValueError(f"column {n} holds {t} values but the table has {known[n]}")
+                if t not in WIDENS_TO.get(known[n], ()):
+                    raise ValueError(f"column {n} holds {t} values but the table has {known[n]}")
+                types[n] = known[n]
     return texts.select(
         F.regexp_extract("source_file", YELLOW_NAME, 1).alias("source_month"),
         "source_file", (F.col("line_no") - 2).alias("index"),
