@@ -33,16 +33,27 @@ def create_if_absent(spark: SparkSession, path: str, schema: T.StructType) -> bo
     return True
 
 
-def append(df: DataFrame, path: str) -> None:
-    """Add rows, keeping what is there and removing no duplicates."""
-    df.write.mode("append").parquet(path)
+def _save(writer, path: str | None) -> None:
+    if path is None:
+        writer.save()
+    else:
+        writer.save(path)
 
 
-def replace(df: DataFrame, path: str) -> None:
+def append(df: DataFrame, path: str | None, fmt: str = "parquet", **options) -> None:
+    """Add rows, keeping what is there and removing no duplicates.
+
+    ``fmt`` and ``options`` select another data source, e.g. ``fmt="jdbc"``
+    with ``url``, ``dbtable`` and ``batchsize`` (then ``path`` is None).
+    """
+    _save(df.write.mode("append").format(fmt).options(**options), path)
+
+
+def replace(df: DataFrame, path: str | None, fmt: str = "parquet", **options) -> None:
     """Replace the table's rows and schema with ``df``."""
-    df.write.mode("overwrite").parquet(path)
+    _save(df.write.mode("overwrite").format(fmt).options(**options), path)
 
 
-def create_empty_like(df: DataFrame, path: str) -> None:
+def create_empty_like(df: DataFrame, path: str | None, fmt: str = "parquet", **options) -> None:
     """Replace the table with an empty one shaped like ``df``."""
-    df.limit(0).write.mode("overwrite").parquet(path)
+    _save(df.limit(0).write.mode("overwrite").format(fmt).options(**options), path)
