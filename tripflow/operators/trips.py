@@ -9,7 +9,7 @@ so the joins see one row per group instead of one row per trip.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tripflow.functions.time import day_bounds
 from tripflow.operators.joins import broadcast_if_small, zone_role
@@ -90,16 +90,15 @@ def daily_trip_counts(trips: DataFrame) -> DataFrame:
 def day_of_largest_trip(trips: DataFrame) -> DataFrame:
     """Pickup date(s) of the trip(s) with the largest distance.
 
-    One pass: the largest distance per date (a partial aggregate), then the
-    dates whose largest equals the overall largest.  The second step sees one
-    row per date, never one per trip.
+    One pass over trips: the largest distance per date (a partial
+    aggregate), then the dates whose largest equals the overall largest, a
+    one-row aggregate of those per-date rows joined back by broadcast.
     """
     per_date = (trips.where(F.col(PICKUP).isNotNull() & F.col("trip_distance").isNotNull())
                 .groupBy(F.to_date(PICKUP).alias("pickup_date"))
                 .agg(F.max("trip_distance").alias("trip_distance")))
-    overall = F.max("trip_distance").over(Window.partitionBy())
-    return (per_date.withColumn("largest", overall)
-            .where(F.col("trip_distance") == F.col("largest"))
+    return (per_date.join(F.broadcast(per_date.agg(F.max("trip_distance").alias("largest"))),
+                          F.col("trip_distance") == F.col("largest"))
             .select("pickup_date", F.col("trip_distance").cast("double")))
 
 
@@ -138,8 +137,8 @@ def largest_single_tip_dropoff_zone(trips: DataFrame, zones: DataFrame,
     named = per_dropoff.join(broadcast_if_small(zone_role(zones, "do_", ("zone",))),
                              F.col("do_location_id") == F.col("do_location_key"))
     per_zone = named.groupBy(F.col("do_zone").alias("zone")).agg(F.max("max_tip").alias("max_tip"))
-    return (per_zone.withColumn("largest", F.max("max_tip").over(Window.partitionBy()))
-            .where(F.col("max_tip") == F.col("largest"))
+    return (per_zone.join(F.broadcast(per_zone.agg(F.max("max_tip").alias("largest"))),
+                          F.col("max_tip") == F.col("largest"))
             .select("zone", F.col("max_tip").cast("double")))
 
 
