@@ -218,3 +218,10 @@ def test_month_types_widen_but_never_narrow(spark, scratch):
           [YELLOW_HEADER, yellow_line("2019-03-05 10:00:00", passengers="1.5")])
     with pytest.raises(ValueError):
         ml.load_month(spark, scratch, table, "2019-03")
+
+
+def test_names_relative_to_a_root_with_odd_characters(spark, scratch):
+    root = f"{scratch}/landing area+1 %x"
+    write(root, "green/b 1/green_tripdata_2019-01.csv", [GREEN_HEADER, green_line()])
+    recs, _bad = ls.ragged_records(spark, root, ls.green_files())
+    assert [(r.source_file, r.line_no) for r in recs.collect()] == [("green/b 1/green_tripdata_2019-01.csv", 2)]

@@ -36,10 +36,15 @@ def _root_path(root: str) -> str:
 
 
 def relative_path(path: Column, root: str) -> Column:
-    """A file path relative to ``root`` (scheme and authority ignored)."""
+    """A file path relative to ``root`` (scheme and authority ignored).
+
+    File paths from Spark are URIs, so escapes such as ``%20`` are undone
+    first; a literal ``+`` is protected from the form-style decoding.
+    """
     base = _root_path(root) + "/"
     bare = F.regexp_replace(path, _SCHEME, "")
-    return F.when(bare.startswith(base), bare.substr(F.lit(len(base) + 1), F.lit(1 << 30))).otherwise(bare)
+    plain = F.url_decode(F.replace(bare, F.lit("+"), F.lit("%2B")))
+    return F.when(plain.startswith(base), plain.substr(F.lit(len(base) + 1), F.lit(1 << 30))).otherwise(plain)
 
 
 def _globs(root: str, patterns: Sequence[str] | str) -> list[str]:
