@@ -6,7 +6,8 @@ the start of their split and a per-partition increasing id; a small
 per-split table (row count and first id) gives each split's offset in its
 file by a running sum, and the offset plus the id's distance from the
 split's first id is the line's position.  Only that per-split table is
-shuffled; the lines themselves never are.
+shuffled; the lines themselves never are.  File names are also resolved
+once per split in that table, not once per line.
 """
 
 from __future__ import annotations
@@ -100,13 +101,14 @@ def read_lines(spark: SparkSession, root: str, patterns: Sequence[str] | str) ->
               .agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first")))
     earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("_file", "_block", "_first",
-                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+                            relative_path(F.col("_file"), root).alias("source_file"))
     # Splits number at most files + scan partitions, both known from planning
     # alone (the scheduler holds that task list anyway); no data is read here.
     bound = len(raw.inputFiles()) + raw.rdd.getNumPartitions()
     if bound <= SPLIT_BROADCAST_ROWS:
         offsets = F.broadcast(offsets)
     return (tagged.join(offsets, ["_file", "_block"])
-            .select(relative_path(F.col("_file"), root).alias("source_file"),
+            .select("source_file",
                     (F.col("_before") + F.col("_rid") - F.col("_first") + 1).alias("line_no"),
                     "line"))
