@@ -62,9 +62,7 @@ def load_zone_lookup(spark: SparkSession, landing_root: str, zone_table: str) ->
     found = zone_violations(recs, existing).checkpoint()
     if not found.isEmpty():
         return LoadResult(found, 0)
-    rows = recs.select(*checks.declared_values(ZONE_TABLE))
-    n = rows.count()
-    warehouse.append(rows, zone_table)
+    n = warehouse.append_counted(recs.select(*checks.declared_values(ZONE_TABLE)), zone_table)
     return LoadResult(found, n)
 
 
@@ -117,9 +115,7 @@ def load_green_trips(spark: SparkSession, landing_root: str, zones: DataFrame, t
     found = green_violations(recs, bad, zones).checkpoint()
     if not found.isEmpty():
         return LoadResult(found, 0)
-    rows = recs.select(*checks.declared_values(TRIP_TABLE))
-    n = rows.count()
-    warehouse.append(rows, trip_table)
+    n = warehouse.append_counted(recs.select(*checks.declared_values(TRIP_TABLE)), trip_table)
     return LoadResult(found, n)
 
 

@@ -8,7 +8,7 @@ assumes one writer per table at a time.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql import types as T
 
 
@@ -57,3 +57,10 @@ def replace(df: DataFrame, path: str | None, fmt: str = "parquet", **options) ->
 def create_empty_like(df: DataFrame, path: str | None, fmt: str = "parquet", **options) -> None:
     """Replace the table with an empty one shaped like ``df``."""
     _save(df.limit(0).write.mode("overwrite").format(fmt).options(**options), path)
+
+
+def append_counted(df: DataFrame, path: str | None, fmt: str = "parquet", **options) -> int:
+    """Append rows and return how many were written, counted during the write itself."""
+    written = Observation("rows_written")
+    append(df.observe(written, F.count(F.lit(1)).alias("rows")), path, fmt, **options)
+    return written.get["rows"]
