@@ -15,7 +15,7 @@ from tripflow.operators import csv_records as rec
 from tripflow.plans import landing_scans as ls
 from tripflow.plans import monthly_loads as ml
 from tripflow.plans import warehouse_loads as wl
-from tripflow.sources.landing import read_lines
+from tripflow.sources.landing import file_shapes, read_lines
 from tripflow.streaming.sinks import TopicSink
 
 GREEN_HEADER = ("VendorID,lpep_pickup_datetime,lpep_dropoff_datetime,store_and_fwd_flag,RatecodeID,"
@@ -57,12 +57,15 @@ def test_line_numbers_exact_across_splits(spark, scratch):
         got = {}
         for r in lines.collect():
             got.setdefault(r.source_file, {})[r.line_no] = r.line
+        shapes = {r.source_file: (r.first_line, r.line_count)
+                  for r in file_shapes(spark, scratch, ["a/*.csv", "a/*.csv.gz"]).collect()}
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert set(got) == {"a/one.csv", "a/two.csv", "a/three.csv.gz"}
     for name, n in (("a/one.csv", 20000), ("a/two.csv", 7), ("a/three.csv.gz", 3000)):
         assert sorted(got[name]) == list(range(1, n + 1))
         assert all(got[name][i + 1] == many[i] for i in range(n))
+        assert shapes[name] == (many[0], n)
 
 
 def test_csv_rules(spark, scratch):

@@ -22,7 +22,7 @@ from tripflow.functions import csv
 from tripflow.operators import csv_records as rec
 from tripflow.operators.messages import has_separator, key_value
 from tripflow.schemas import MESSAGE_SEPARATOR
-from tripflow.sources.landing import list_files, read_lines
+from tripflow.sources.landing import file_shapes, list_files, read_lines
 from tripflow.streaming.sinks import TopicSink
 
 ZONE_FILE = "zones/taxi_zone_lookup.csv"
@@ -142,11 +142,9 @@ def zone_lookup_scan(spark: SparkSession, landing_root: str) -> DataFrame:
 
 def gzip_csv_scan(spark: SparkSession, landing_root: str) -> DataFrame:
     """Per compressed yellow file: header field count and data line count."""
-    lines = read_lines(spark, landing_root, yellow_files())
-    return (lines.groupBy("source_file")
-            .agg(F.max(F.when(F.col("line_no") == 1, F.size(csv.tokens(F.col("line"))))).cast("int")
-                 .alias("column_count"),
-                 F.count_if(F.col("line_no") > 1).alias("row_count")))
+    shapes = file_shapes(spark, landing_root, yellow_files())
+    return shapes.select("source_file", F.size(csv.tokens(F.col("first_line"))).cast("int").alias("column_count"),
+                         (F.col("line_count") - 1).alias("row_count"))
 
 
 def csv_schema_discovery(spark: SparkSession, landing_root: str) -> DataFrame:

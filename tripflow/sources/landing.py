@@ -112,3 +112,28 @@ def read_lines(spark: SparkSession, root: str, patterns: Sequence[str] | str) ->
             .select("source_file",
                     (F.col("_before") + F.col("_rid") - F.col("_first") + 1).alias("line_no"),
                     "line"))
+
+
+SHAPES = T.StructType([T.StructField("source_file", T.StringType()),
+                       T.StructField("first_line", T.StringType()),
+                       T.StructField("line_count", T.LongType())])
+
+
+def file_shapes(spark: SparkSession, root: str, patterns: Sequence[str] | str) -> DataFrame:
+    """Per matching file: its first line and its number of lines, in one pass.
+
+    Lines are counted per input split and the first line of each split is
+    kept, so only one small row per split is shuffled; the file's first line
+    is the first line of its split that starts at byte 0.
+    """
+    globs = _matching(spark, _globs(root, patterns))
+    if not globs:
+        return spark.createDataFrame([], SHAPES)
+    raw = spark.read.text(globs).select(
+        F.col("value").alias("line"), F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_rid"))
+    splits = raw.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"),
+                                                F.min_by("line", "_rid").alias("_first"))
+    return (splits.groupBy("_file")
+            .agg(F.min_by("_first", "_block").alias("first_line"), F.sum("_n").alias("line_count"))
+            .select(relative_path(F.col("_file"), root).alias("source_file"), "first_line", "line_count"))
