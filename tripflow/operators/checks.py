@@ -64,13 +64,8 @@ def declared_values(schema: T.StructType) -> list[Column]:
     return out
 
 
-def domain_violations(recs: DataFrame, schema: T.StructType, limits: dict[str, int],
-                      skip: Sequence[str] = ()) -> DataFrame:
-    """Fields that do not parse as their declared type, or exceed its length.
-
-    NULL (unquoted empty) and '' pass.  ``skip`` names columns checked
-    elsewhere (e.g. keys).
-    """
+def _domain_found(schema: T.StructType, limits: dict[str, int], skip: Sequence[str]) -> list[Column]:
+    """One optional violation struct per checked column (needs :func:`with_values`)."""
     found = []
     for i, f in enumerate(schema.fields):
         if f.name in skip:
@@ -84,23 +79,44 @@ def domain_violations(recs: DataFrame, schema: T.StructType, limits: dict[str, i
         else:
             bad, kind = present & parse_declared(raw, f.dataType).isNull(), "bad_value"
         found.append(F.when(bad, F.struct(F.lit(f.name).alias("column_name"), F.lit(kind).alias("violation"))))
-    if not found:
-        return recs.sparkSession.createDataFrame([], VIOLATIONS)
-    # Exploding the filtered array drops records without violations; a
-    # separate filter on the array would be pushed below this projection
-    # and evaluate every check twice.
-    flagged = with_values(recs).select("source_file", "line_no",
-                                       F.filter(F.array(*found), lambda v: v.isNotNull()).alias("_v"))
+    return found
+
+
+def _explode_found(frame: DataFrame, violations: Column) -> DataFrame:
+    # Exploding drops records without violations; a separate filter on the
+    # array would be pushed below this projection and evaluate every check
+    # twice.
+    flagged = frame.select("source_file", "line_no", violations.alias("_v"))
     return (flagged.select("source_file", "line_no", F.explode("_v").alias("v"))
             .select("source_file", "line_no", "v.column_name", "v.violation"))
 
 
-def field_count_violations(recs: DataFrame, unparsable: DataFrame, expected: int) -> DataFrame:
-    """Records without exactly ``expected`` fields, and lines that do not parse."""
-    wrong = recs.where(F.size("tokens") != expected).select("source_file", "line_no")
-    return (wrong.unionByName(unparsable.select("source_file", "line_no"))
-            .select("source_file", "line_no", F.lit(None).cast("string").alias("column_name"),
-                    F.lit("field_count").alias("violation")))
+def domain_violations(recs: DataFrame, schema: T.StructType, limits: dict[str, int],
+                      skip: Sequence[str] = ()) -> DataFrame:
+    """Fields that do not parse as their declared type, or exceed its length.
+
+    NULL (unquoted empty) and '' pass.  ``skip`` names columns checked
+    elsewhere (e.g. keys).
+    """
+    found = _domain_found(schema, limits, skip)
+    if not found:
+        return recs.sparkSession.createDataFrame([], VIOLATIONS)
+    return _explode_found(with_values(recs), F.filter(F.array(*found), lambda v: v.isNotNull()))
+
+
+def line_violations(parsed: DataFrame, schema: T.StructType, limits: dict[str, int]) -> DataFrame:
+    """Width and domain violations of every parsed line in one projection.
+
+    ``parsed`` holds all data lines with ``_ok``, ``tokens`` and field
+    values.  A line that does not parse or lacks one field per column is
+    reported once as ``field_count`` (column NULL) and not checked further;
+    other lines get their domain violations.
+    """
+    width_ok = F.col("_ok") & (F.size("tokens") == len(schema.fields))
+    field_count = F.array(F.struct(F.lit(None).cast("string").alias("column_name"),
+                                   F.lit("field_count").alias("violation")))
+    domain = F.filter(F.array(*_domain_found(schema, limits, ())), lambda v: v.isNotNull())
+    return _explode_found(parsed, F.when(width_ok, domain).otherwise(field_count))
 
 
 def key_violations(keys: DataFrame, existing: DataFrame | None = None) -> DataFrame:

@@ -86,35 +86,41 @@ def trip_domain_violations(spark: SparkSession, landing_root: str, month: str =
     return zone.unionByName(green)
 
 
-def green_violations(recs: DataFrame, unparsable: DataFrame, zone_keys: DataFrame) -> DataFrame:
-    """Green trip record violations: field count, type, length and unknown zones.
-
-    A record without exactly one field per column is reported once as
-    ``field_count``; its fields are not bound to columns, so they get no
-    further checks.
+def green_violations(parsed: DataFrame, zone_keys: DataFrame) -> DataFrame:
+    """Green trip line violations: field count, type, length and unknown zones.
+
+    ``parsed`` is every data line with its tokens and values (see
+    :func:`_green_parsed`).  A line without exactly one field per column is
+    reported once as ``field_count``; its fields are not bound to columns,
+    so they get no further checks.  Width, type and length come from one
+    pass over the lines; zone references from one anti join.
     """
     width = len(TRIP_TABLE.fields)
-    counted = checks.field_count_violations(recs, unparsable, width)
-    whole = recs.where(F.size("tokens") == width)
-    domain = checks.domain_violations(whole, TRIP_TABLE, TRIP_TEXT_LIMITS)
+    lines = checks.line_violations(parsed, TRIP_TABLE, TRIP_TEXT_LIMITS)
+    whole = parsed.where(F.col("_ok") & (F.size("tokens") == width))
     refs = checks.reference_violations(whole, LOCATION_FIELDS, zone_keys)
-    return counted.unionByName(domain).unionByName(refs)
+    return lines.unionByName(refs)
+
+
+def _green_parsed(spark: SparkSession, landing_root: str, month: str) -> DataFrame:
+    """All green data lines parsed once, with field values, checkpointed for the checks and the write."""
+    return rec.parsed_lines(read_lines(spark, landing_root, green_files(month)), with_values=True).checkpoint()
 
 
 def _green_records(spark: SparkSession, landing_root: str, month: str) -> tuple[DataFrame, DataFrame]:
-    """Green records with their field values, and unparsable lines; lines are checkpointed once."""
-    parsed = rec.parsed_lines(read_lines(spark, landing_root, green_files(month)), with_values=True)
-    return rec.split_parsed(parsed.checkpoint())
+    """Green records with their field values, and unparsable lines."""
+    return rec.split_parsed(_green_parsed(spark, landing_root, month))
 
 
 def load_green_trips(spark: SparkSession, landing_root: str, zones: DataFrame, trip_table: str,
                      month: str = "2019-01") -> LoadResult:
     """Create the trip table if absent, then append all green files only if none has a violation."""
     warehouse.create_if_absent(spark, trip_table, TRIP_TABLE)
-    recs, bad = _green_records(spark, landing_root, month)
-    found = green_violations(recs, bad, zones).checkpoint()
+    parsed = _green_parsed(spark, landing_root, month)
+    found = green_violations(parsed, zones).checkpoint()
     if not found.isEmpty():
         return LoadResult(found, 0)
+    recs, _bad = rec.split_parsed(parsed)
     n = warehouse.append_counted(recs.select(*checks.declared_values(TRIP_TABLE)), trip_table)
     return LoadResult(found, n)
 
@@ -159,8 +165,9 @@ def initial_load(spark: SparkSession, landing_root: str, warehouse_dir: str,
     warehouse.create_if_absent(spark, trip_table, TRIP_TABLE)
     zone = load_zone_lookup(spark, landing_root, zone_table)
     zones = warehouse.read_at(spark, zone_table, ZONE_TABLE)
-    recs, bad = _green_records(spark, landing_root, month)
-    found = green_violations(recs, bad, zones).checkpoint()
+    parsed = _green_parsed(spark, landing_root, month)
+    recs, bad = rec.split_parsed(parsed)
+    found = green_violations(parsed, zones).checkpoint()
     per_file = found.groupBy("source_file").agg(F.count(F.lit(1)).alias("violation_count")).checkpoint()
     # One row per file: broadcast, so a file holding most rows is not one task.
     clean = recs.join(broadcast_if_small(per_file), "source_file", "left_anti")
