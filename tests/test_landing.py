@@ -228,3 +228,26 @@ def test_names_relative_to_a_root_with_odd_characters(spark, scratch):
     write(root, "green/b 1/green_tripdata_2019-01.csv", [GREEN_HEADER, green_line()])
     recs, _bad = ls.ragged_records(spark, root, ls.green_files())
     assert [(r.source_file, r.line_no) for r in recs.collect()] == [("green/b 1/green_tripdata_2019-01.csv", 2)]
+
+
+def test_catalog_table_with_declared_lengths(spark, scratch):
+    import pytest
+    from tripflow.schemas import TRIP_TABLE, TRIP_TEXT_LIMITS, ZONE_TABLE
+    from tripflow.sources import warehouse
+
+    warehouse.create_catalog_table(spark, "zone_lookup_declared", ZONE_TABLE, f"{scratch}/zones",
+                                   lengths=wl.ZONE_LIMITS)
+    warehouse.create_catalog_table(spark, "zone_lookup_declared", ZONE_TABLE, f"{scratch}/zones",
+                                   lengths=wl.ZONE_LIMITS)
+    warehouse.create_catalog_table(spark, "trip_declared", TRIP_TABLE, f"{scratch}/trip", fixed=TRIP_TEXT_LIMITS)
+    try:
+        spark.sql("INSERT INTO zone_lookup_declared VALUES (1, 'A', 'Zone', 'x')")
+        assert spark.table("zone_lookup_declared").count() == 1
+        with pytest.raises(Exception):
+            spark.sql(f"INSERT INTO zone_lookup_declared VALUES (2, 'B', '{'n' * 256}', 'x')")
+        assert spark.table("zone_lookup_declared").count() == 1
+        cols = dict(spark.table("trip_declared").dtypes)
+        assert cols["vendor_id"] == "smallint" and cols["lpep_pickup_datetime"] == "timestamp_ntz"
+    finally:
+        spark.sql("DROP TABLE IF EXISTS zone_lookup_declared")
+        spark.sql("DROP TABLE IF EXISTS trip_declared")

@@ -64,3 +64,30 @@ def append_counted(df: DataFrame, path: str | None, fmt: str = "parquet", **opti
     written = Observation("rows_written")
     append(df.observe(written, F.count(F.lit(1)).alias("rows")), path, fmt, **options)
     return written.get["rows"]
+
+
+def column_ddl(schema: T.StructType, lengths: dict[str, int] | None = None,
+               fixed: dict[str, int] | None = None) -> str:
+    """Column definitions for ``schema``; text columns with a length become VARCHAR(n) or CHAR(n)."""
+    lengths, fixed = lengths or {}, fixed or {}
+    cols = []
+    for f in schema.fields:
+        if f.name in fixed:
+            sql_type = f"CHAR({fixed[f.name]})"
+        elif f.name in lengths:
+            sql_type = f"VARCHAR({lengths[f.name]})"
+        else:
+            sql_type = f.dataType.simpleString().upper()
+        cols.append(f"`{f.name}` {sql_type}")
+    return ", ".join(cols)
+
+
+def create_catalog_table(spark: SparkSession, name: str, schema: T.StructType, location: str,
+                         lengths: dict[str, int] | None = None, fixed: dict[str, int] | None = None) -> None:
+    """Register a Parquet table in the session catalog unless it exists.
+
+    Declared text lengths are kept as VARCHAR/CHAR types, which Spark
+    enforces when rows are inserted into the table.
+    """
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({column_ddl(schema, lengths, fixed)}) "
+              f"USING parquet LOCATION '{location}'")
