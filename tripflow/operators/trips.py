@@ -1,9 +1,9 @@
 """Aggregations over green trip records and the zone lookup.
 
 Each function takes DataFrames and returns a DataFrame; nothing is
-collected.  Money and distance sums round every value to cents as a
-decimal, so totals are exact and independent of row order, then return a
-double.  Aggregations run before dimension joins wherever the result allows,
+collected.  Money and distance sums round every value to whole cents
+(through an exact decimal) and add integers, so totals are exact and
+independent of row order, then return a double.  Aggregations run before dimension joins wherever the result allows,
 so the joins see one row per group instead of one row per trip.
 """
 
@@ -20,21 +20,30 @@ CENTS = "decimal(38,2)"
 
 
 def cents(c: str | Column) -> Column:
-    """A stored float rounded to 2 decimals as an exact decimal.
+    """A stored float rounded to 2 decimals, as a whole number of cents.
 
-    NaN and infinities have no decimal value and count as NULL, so one such
-    value cannot abort a whole report.
+    The value is rounded through an exact decimal, then kept as a 64-bit
+    integer, so sums are exact, independent of row order and use plain
+    integer aggregation buffers.  NaN, infinities and values beyond the
+    integer range have no cent value and count as NULL, so one such value
+    cannot abort a whole report.
     """
     v = F.col(c) if isinstance(c, str) else c
     finite = ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
-    return F.when(finite, v.cast(CENTS))
+    return F.when(finite, (v.cast(CENTS) * 100).try_cast("bigint"))
 
 
 def sum_cents(c: str | Column) -> Column:
-    """Exact sum of values rounded to cents; NULL when all are NULL."""
+    """Exact sum in cents of values rounded to cents; NULL when all are NULL."""
     return F.sum(cents(c))
 
 
+def amount(total_cents: str | Column) -> Column:
+    """A cent total as a double amount (exact to the cent below 2^53 cents)."""
+    t = F.col(total_cents) if isinstance(total_cents, str) else total_cents
+    return t / F.lit(100.0)
+
+
 def trips_within_day(trips: DataFrame, day: int = 15) -> DataFrame:
     """Trips whose pickup and drop-off both fall on day-of-year ``day``."""
     same_day = (F.dayofyear(PICKUP) == day) & (F.dayofyear(DROPOFF) == day)
@@ -56,7 +65,7 @@ def top_pickup_times_by_distance(trips: DataFrame, k: int = 5) -> DataFrame:
     return (per_time
             .orderBy(F.col("total").desc_nulls_first(), F.col("pickup_datetime").asc_nulls_first())
             .limit(k)
-            .select("pickup_datetime", F.col("total").cast("double").alias("total_trip_distance")))
+            .select("pickup_datetime", amount("total").alias("total_trip_distance")))
 
 
 def on_day(day: str) -> Column:
@@ -124,7 +133,7 @@ def top_dropoff_zones_by_tip(trips: DataFrame, zones: DataFrame,
     return (per_zone
             .orderBy(F.col("total").desc_nulls_first(), F.col("zone").asc_nulls_first())
             .limit(k)
-            .select("zone", F.col("total").cast("double").alias("total_tip")))
+            .select("zone", amount("total").alias("total_tip")))
 
 
 def largest_single_tip_dropoff_zone(trips: DataFrame, zones: DataFrame,
@@ -153,7 +162,7 @@ def zone_pair_trip_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return (pairs.join(pu, F.col("pu_location_id") == F.col("pu_location_key"))
             .join(do, F.col("do_location_id") == F.col("do_location_key"))
             .select("pu_location_id", "pu_zone", "do_location_id", "do_zone", "trip_count",
-                    F.col("total").cast("double").alias("total_amount")))
+                    amount("total").alias("total_amount")))
 
 
 def trip_zone_enrichment(trips: DataFrame, zones: DataFrame) -> DataFrame:
