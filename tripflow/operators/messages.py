@@ -54,6 +54,27 @@ def location_fields(messages: DataFrame, schema: T.StructType) -> DataFrame:
                            field_bytes_at(text, names.index("DOLocationID")).alias("DOLocationID"))
 
 
+def feed_locations(messages: DataFrame, schemas: dict[str, T.StructType],
+                   keep: Sequence[str] = ()) -> DataFrame:
+    """Pickup and drop-off text of several topics read together, in one pass.
+
+    Each message's fields are taken at its own topic's positions; the result
+    equals stacking the per-topic :func:`location_fields`, without reading
+    the messages once per topic.
+    """
+    text = utf8_text("value")
+
+    def by_topic(field: str) -> Column:
+        out = F.lit(None).cast("string")
+        for topic, schema in schemas.items():
+            out = F.when(F.col("topic") == topic,
+                         field_bytes_at(text, schema.fieldNames().index(field))).otherwise(out)
+        return out
+    return (messages.where(F.col("topic").isin(list(schemas)))
+            .select(*keep, by_topic("PULocationID").alias("PULocationID"),
+                    by_topic("DOLocationID").alias("DOLocationID")))
+
+
 def union_feeds(*feeds: DataFrame) -> DataFrame:
     """Stack feeds cut to the same columns, keeping duplicates (UNION ALL)."""
     out = feeds[0]

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tripflow.operators import messages as msg
 from tripflow.schemas import FHV_MESSAGE, FHV_TOPIC, GREEN_MESSAGE, GREEN_TOPIC
-from tripflow.sources.messages import read_topics, table_source
 from tripflow.sources.tables import read_table
 
 # Columns of the batch green decode: message identity plus the fields
@@ -38,23 +37,18 @@ def fhv_message_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
                                keep=("partition", "offset"))
 
 
+FEEDS = {GREEN_TOPIC: GREEN_MESSAGE, FHV_TOPIC: FHV_MESSAGE}
+
+
 def feed_union(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pickup and drop-off text of every message of both feeds, stacked."""
-    source = table_source(tables_dir)
-    green = read_topics(spark, source, [GREEN_TOPIC], streaming=False)
-    fhv = read_topics(spark, source, [FHV_TOPIC], streaming=False)
-    return msg.merged_locations(green, fhv)
+    """Pickup and drop-off text of every message of both feeds, stacked (one scan)."""
+    return msg.feed_locations(read_table(spark, tables_dir, "feed_message"), FEEDS)
 
 
 def pickup_counts_per_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages per topic and pickup location text."""
-    source = table_source(tables_dir)
-    parts = []
-    for topic, schema in ((GREEN_TOPIC, GREEN_MESSAGE), (FHV_TOPIC, FHV_MESSAGE)):
-        feed = read_topics(spark, source, [topic], streaming=False)
-        parts.append(msg.location_fields(feed, schema).select(F.lit(topic).alias("topic"), "PULocationID"))
-    return (msg.union_feeds(*parts).groupBy("topic", "PULocationID")
-            .agg(F.count(F.lit(1)).alias("count")))
+    locations = msg.feed_locations(read_table(spark, tables_dir, "feed_message"), FEEDS, keep=("topic",))
+    return locations.groupBy("topic", "PULocationID").agg(F.count(F.lit(1)).alias("count"))
 
 
 def pickup_counts_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
