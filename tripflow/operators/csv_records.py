@@ -163,8 +163,9 @@ def schema_discovery(lines: DataFrame) -> DataFrame:
     hdr = headers(lines)
     cells = (recs.join(broadcast_if_small(hdr.select("source_file", F.size("header").alias("_width"))),
                        "source_file")
-             .select("source_file", "_width", F.posexplode(csv.texts(F.col("tokens"))).alias("position", "text"))
-             .where(F.col("position") < F.col("_width")))
+             .select("source_file", "_width", F.posexplode("tokens").alias("position", "token"))
+             .where(F.col("position") < F.col("_width"))
+             .select("source_file", "position", csv.unquote(F.col("token")).alias("text")))
     present, all_int, all_dec, all_ts = kind_flags(F.col("text"))
     flags = (cells.groupBy("source_file", "position")
              .agg(present.alias("p"), all_int.alias("i"), all_dec.alias("d"), all_ts.alias("t")))
