@@ -41,3 +41,13 @@ def test_split_join_and_byte_fields(spark):
     joined = spark.createDataFrame([("a", None, "c")], "a string, b string, c string").select(
         join_fields([F.col("a"), F.col("b"), F.col("c")])).first()[0]
     assert joined == "a, , c"
+
+
+def test_float_text_is_plain_decimal(spark):
+    from pyspark.sql import types as T
+    from tripflow.functions.text import field_text
+
+    df = spark.createDataFrame([(2.93,), (0.0,), (12345678.0,), (0.0005,), (-7.5,), (None,), (1e9,), (-0.00012,)],
+                               "x float")
+    got = [r[0] for r in df.select(field_text(F.col("x"), T.FloatType())).collect()]
+    assert got == ["2.93", "0.0", "12345678", "0.0005", "-7.5", None, "1000000000", "-0.00012"]

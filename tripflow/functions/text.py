@@ -92,6 +92,12 @@ def field_text(c: Column, data_type: T.DataType) -> Column:
         return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
     if isinstance(data_type, T.StringType):
         return c
+    if isinstance(data_type, (T.FloatType, T.DoubleType)):
+        # Spark writes very large and very small numbers as 1.0E7; spell
+        # those out as plain decimals instead.
+        size = F.abs(c)
+        plain = F.regexp_replace(F.format_string("%.10f", c), r"\.?0+$", "")
+        return F.when((size >= 1e7) | ((size < 1e-3) & (c != 0)), plain).otherwise(c.cast("string"))
     return c.cast("string")
 
 
