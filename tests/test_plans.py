@@ -45,3 +45,14 @@ def test_enrichment_does_not_shuffle_trips(spark, sf001):
     plan = plan_text(tr.trip_zone_enrichment(spark, sf001))
     assert "Exchange hashpartitioning" not in plan
     assert plan.count("BroadcastHashJoin Inner BuildRight") == 2
+
+
+def test_largest_trip_scans_trips_once(spark, sf001):
+    df = tr.day_of_largest_trip(spark, sf001)
+    df.collect()
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    final = buf.getvalue().split("== Initial Plan ==")[0]
+    assert "isFinalPlan=true" in final and "ReusedExchange" in final
+    assert final.count("FileScan parquet") == 1
