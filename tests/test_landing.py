@@ -164,6 +164,7 @@ def test_initial_load_reports_each_file(spark, scratch):
     write(scratch, "zones/taxi_zone_lookup.csv", [ZONE_HEADER, '1,"A","Zone 1","Yellow"', '2,"B","Zone 2","x"'])
     write(scratch, "green/b1/green_tripdata_2019-01.csv", [GREEN_HEADER, green_line(), green_line(pu="2")])
     write(scratch, "green/b2/green_tripdata_2019-01.csv", [GREEN_HEADER, green_line(), green_line(pu="9")])
+    assert wl.create_warehouse_tables(spark, f"{scratch}/wh") == {"taxi_zone": True, "trip": True}
     result = wl.initial_load(spark, scratch, f"{scratch}/wh")
     files = {r.source_file: tuple(r)[1:] for r in result.files.collect()}
     assert files == {"zones/taxi_zone_lookup.csv": ("loaded", 2, 0),

@@ -140,6 +140,15 @@ def green_csv_scan_declared(spark: SparkSession, landing_root: str, month: str =
         *checks.declared_values(TRIP_TABLE))
 
 
+def create_warehouse_tables(spark: SparkSession, warehouse_dir: str) -> dict[str, bool]:
+    """Create the zone and trip tables with their declared types where absent.
+
+    Returns, per table, whether it was created now.
+    """
+    return {"taxi_zone": warehouse.create_if_absent(spark, f"{warehouse_dir}/taxi_zone", ZONE_TABLE),
+            "trip": warehouse.create_if_absent(spark, f"{warehouse_dir}/trip", TRIP_TABLE)}
+
+
 @dataclass
 class InitialLoad:
     """Per-file outcome of the initial load, and every violation of the rejected files."""
@@ -162,7 +171,7 @@ def initial_load(spark: SparkSession, landing_root: str, warehouse_dir: str,
     files without violations are appended, in one write.
     """
     zone_table, trip_table = f"{warehouse_dir}/taxi_zone", f"{warehouse_dir}/trip"
-    warehouse.create_if_absent(spark, trip_table, TRIP_TABLE)
+    create_warehouse_tables(spark, warehouse_dir)
     zone = load_zone_lookup(spark, landing_root, zone_table)
     zones = warehouse.read_at(spark, zone_table, ZONE_TABLE)
     parsed = _green_parsed(spark, landing_root, month)
