@@ -14,7 +14,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.plans import (feed_reports, feed_streams, landing_scans, monthly_loads, trip_reports,
                             warehouse_loads)
@@ -29,8 +29,10 @@ def jobs() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] in (["spark", "tables_dir"], ["spark", "landing_root"]):
+            sig = inspect.signature(fn)
+            params = list(sig.parameters)
+            returns_frame = sig.return_annotation in ("DataFrame", DataFrame)
+            if returns_frame and params[:2] in (["spark", "tables_dir"], ["spark", "landing_root"]):
                 found[name] = fn
     return found
 
