@@ -103,6 +103,11 @@ def trip_messages(spark: SparkSession, landing_root: str, month: str = DEFAULT_M
     return Published(messages.select("topic", "key", "value"), bad, rejected)
 
 
+def trip_feed_rejected(spark: SparkSession, landing_root: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Trip file records refused for publishing because a field holds the ", " separator."""
+    return trip_messages(spark, landing_root, month).rejected
+
+
 def publish(messages: DataFrame, sink: TopicSink) -> None:
     """Write messages to their topics: Kafka acknowledged by all replicas, or file append."""
     if sink.format == "kafka":
