@@ -58,7 +58,7 @@ def load_zone_lookup(spark: SparkSession, landing_root: str, zone_table: str) ->
     """Create the zone table if absent, then load the lookup file all or nothing."""
     warehouse.create_if_absent(spark, zone_table, ZONE_TABLE)
     existing = warehouse.read_at(spark, zone_table, ZONE_TABLE)
-    recs = _zone_records(spark, landing_root).checkpoint()
+    recs = _zone_records(spark, landing_root)
     found = zone_violations(recs, existing).checkpoint()
     if not found.isEmpty():
         return LoadResult(found, 0)
