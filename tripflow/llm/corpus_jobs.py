@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, licences, mixing, personal_data, quality, token_counts
+from . import bpe, licences, mixing, near_duplicates, personal_data, quality, token_counts, top_k
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -70,3 +70,14 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     kinds = F.transform("found", lambda span: span["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
     return report.select("doc_id", *counts, F.sha2(_span_list(F.col("found")), 256).alias("base_sha256"), _span_list(F.col("spans")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, by inner product."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    return top_k.top_k(vectors, F.col("vec_id") % 50 == 0)
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 80 % of their four-word shingles."""
+    return near_duplicates.near_duplicates(documents(spark, tables_dir), words_each=4)

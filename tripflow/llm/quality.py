@@ -69,6 +69,15 @@ def _measure(block: Block) -> list[np.ndarray]:
             np.bincount(line_text[repeated_line], minlength=len(block)), _sums(repeated_word, words.bounds)]
 
 
+def _judge(block: Block, weights: np.ndarray) -> list[np.ndarray]:
+    """The columns of ``MEASURES``, the score and whether the text rules fail."""
+    buckets, bounds = _ngrams(block)
+    score = _sums(weights[buckets], bounds) / np.maximum(np.diff(bounds), 1)
+    measures = _measure(block)
+    n_words, n_repeated = measures[0], measures[-1]
+    return [*measures, score, (n_words < MIN_WORDS) | (100 * n_repeated > MAX_REPEAT_PERCENT * n_words)]
+
+
 def trusted_ids(labels: DataFrame, id_col: str = "doc_id", limit: int = TRUSTED_SAMPLE) -> DataFrame:
     """Ids labelled as good and not toxic: at most ``limit``, chosen by hash."""
     good = labels.filter((F.col("quality") == 1) & (F.coalesce(F.col("toxic"), F.lit(0)) == 0))
@@ -128,14 +137,24 @@ def quality_report(docs: DataFrame, weights: np.ndarray, min_score: float = MIN_
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
-                buckets, bounds = _ngrams(block)
-                score = _sums(weights[buckets], bounds) / np.maximum(np.diff(bounds), 1)
-                columns = [pa.array(values.astype(np.int64)) for values in _measure(block)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first, len(block)), *columns, pa.array(score)],
-                                                 [id_col, *MEASURES, "score"])
-
-    schema = f"`{id_col}` {id_type}, " + ", ".join(f"{name} long" for name in MEASURES) + ", score double"
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    return (docs.select(id_col, text_col).mapInArrow(measure, schema)
-            .withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score)))
+                *measures, score, failed = _judge(block, weights)
+                columns = [pa.array(values.astype(np.int64)) for values in measures]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(block.first, len(block)), *columns, pa.array(score), pa.array(failed), pa.array(~failed & (score >= min_score))],
+                    [id_col, *MEASURES, "score", "base_failed", "kept"])
+
+    schema = f"`{id_col}` {id_type}, " + ", ".join(f"{name} long" for name in MEASURES) + ", score double, base_failed boolean, kept boolean"
+    return docs.select(id_col, text_col).mapInArrow(measure, schema)
+
+
+def passing(docs: DataFrame, weights: np.ndarray, min_score: float = MIN_SCORE, text_col: str = "text") -> DataFrame:
+    """The documents that ``quality_report`` would keep, with all their columns."""
+    position = docs.columns.index(text_col)
+
+    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch.column(position)):
+                *_, score, failed = _judge(block, weights)
+                yield batch.slice(block.first, len(block)).filter(pa.array(~failed & (score >= min_score)))
+
+    return docs.mapInArrow(choose, docs.schema)
