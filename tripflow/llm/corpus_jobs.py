@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, licences, mixing, near_duplicates, personal_data, quality, token_counts, top_k
+from . import bpe, licences, mixing, near_duplicates, personal_data, quality, repeated_bytes, repeated_phrases, token_counts, top_k
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -81,3 +81,15 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 80 % of their four-word shingles."""
     return near_duplicates.near_duplicates(documents(spark, tables_dir), words_each=4)
+
+
+def documents_without_repeated_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without 35-word runs that recur."""
+    left = repeated_phrases.drop_repeated_phrases(documents(spark, tables_dir))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without 100-byte strings seen earlier."""
+    left = repeated_bytes.drop_repeated_bytes(documents(spark, tables_dir))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
