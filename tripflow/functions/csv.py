@@ -13,11 +13,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-_FIELD = r'(?:"(?:[^"]|"")*"|[^",][^,]*|)'
+# Possessive repeats keep the matcher's stack flat however long a field is.
+_FIELD = r'(?:"(?:[^"]|"")*+"|[^",][^,]*+|)'
 # Every field is preceded by one comma once a comma is put in front of the
 # line, so each match is non-empty and no field is skipped.
 _TOKEN = r"," + "(" + _FIELD + ")"
-_RECORD = r"^(?:," + _FIELD + r")+$"
+_RECORD = r"^(?:," + _FIELD + r")++$"
 
 
 def _guarded(line: Column) -> Column:

@@ -23,6 +23,8 @@ VIOLATIONS = T.StructType([T.StructField("source_file", T.StringType()),
                            T.StructField("column_name", T.StringType()),
                            T.StructField("violation", T.StringType())])
 
+_DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
 
 def parse_declared(raw: Column, data_type: T.DataType) -> Column:
     """Raw field text to its declared type; NULL when it does not parse or fit."""
@@ -30,6 +32,10 @@ def parse_declared(raw: Column, data_type: T.DataType) -> Column:
         return parse_timestamp(raw)
     if isinstance(data_type, T.StringType):
         return raw
+    if isinstance(data_type, (T.FloatType, T.DoubleType)):
+        # A cast alone also takes 7d, NaN and numbers beyond the type's range.
+        number = raw.try_cast(data_type)
+        return F.when(raw.rlike(_DECIMAL) & (F.abs(number) != float("inf")), number)
     return raw.try_cast(data_type)
 
 

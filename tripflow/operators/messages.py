@@ -140,7 +140,7 @@ def decode_quality(messages: DataFrame, expected_fields: dict[str, int]) -> Data
     expected = F.create_map(*[x for t, n in expected_fields.items() for x in (F.lit(t), F.lit(n))])
     copies = (messages.where(F.col("topic").isin(list(expected_fields)))
               .groupBy("topic", "key", "value").agg(F.count(F.lit(1)).alias("copies")))
-    n_fields = F.size(value_fields())
+    n_fields = F.when(F.col("value").isNull(), 0).otherwise(F.size(value_fields()))
     want = expected[F.col("topic")]
     flagged = copies.select(
         "topic", "copies",

@@ -19,23 +19,23 @@ DROPOFF = "lpep_dropoff_datetime"
 CENTS = "decimal(38,2)"
 
 
-def cents(c: str | Column) -> Column:
-    """A stored float rounded to 2 decimals, as a whole number of cents.
-
-    The value is rounded through an exact decimal, then kept as a 64-bit
-    integer, so sums are exact, independent of row order and use plain
-    integer aggregation buffers.  NaN, infinities and values beyond the
-    integer range have no cent value and count as NULL, so one such value
-    cannot abort a whole report.
-    """
-    v = F.col(c) if isinstance(c, str) else c
-    finite = ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
-    return F.when(finite, (v.cast(CENTS) * 100).try_cast("bigint"))
+#: From this size on, amounts are summed as doubles: their precision leaves no cents.
+LARGE_AMOUNT = 1e13
 
 
 def sum_cents(c: str | Column) -> Column:
-    """Exact sum in cents of values rounded to cents; NULL when all are NULL."""
-    return F.sum(cents(c))
+    """Sum in cents of values rounded to cents; NULL when there is none.
+
+    Each value is rounded through an exact decimal and added as a 64-bit
+    integer, so sums are exact and independent of row order.  Amounts from
+    ``LARGE_AMOUNT`` on are added as doubles.  NaN and infinities count as
+    missing, so one such value cannot spoil a report.
+    """
+    v = F.col(c).cast("double") if isinstance(c, str) else c.cast("double")
+    size = F.abs(v)
+    exact = F.sum(F.when(size < LARGE_AMOUNT, (v.try_cast(CENTS) * 100).try_cast("bigint")))
+    large = F.sum(F.when((size >= LARGE_AMOUNT) & ~F.isnan(v) & (size != float("inf")), v * 100))
+    return F.when(large.isNull(), exact.cast("double")).otherwise(large + F.coalesce(exact, F.lit(0)))
 
 
 def amount(total_cents: str | Column) -> Column:
