@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.joins import broadcast_if_small
+
 #: Spellings that licence matching treats as equal: found, replaced by.
 EQUIVALENT_SPELLINGS = [
     ("licence", "license"), ("sublicence", "sublicense"), ("acknowledgement", "acknowledgment"),
@@ -59,22 +61,24 @@ KNOWN_LICENCES = [
 
 
 def canonical_digest(text: Column) -> Column:
-    """SHA-256 of a text's canonical form; null when no word is left.
+    """SHA-256 of a text's canonical form, which is empty for null and wordless texts.
 
     Lines that begin with "copyright", "(c)" or the copyright sign are dropped.
     """
-    form = F.regexp_replace(F.lower(text), r"(?m)^[\t\x20]*(copyright\b|\(c\)|©).*$", " ")
+    form = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"(?m)^[\t\x20]*(copyright\b|\(c\)|©).*$", " ")
     form = F.concat(F.lit(" "), F.regexp_replace(form, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for found, kept in EQUIVALENT_SPELLINGS:
         form = F.replace(form, F.lit(f" {found} "), F.lit(f" {kept} "))
-    form = F.trim(form)
-    return F.when(F.length(form) > 0, F.sha2(form, 256))
+    return F.coalesce(F.sha2(F.trim(form), 256), F.lit(""))
 
 
 def known_digests(spark: SparkSession, licences: list[tuple[str, str]] | None = None) -> DataFrame:
-    """Distinct digests of ``(licence, text)`` pairs, the built-in list by default."""
+    """Distinct digests of ``(licence, text)`` pairs, the built-in list by default.
+
+    Texts without words are left out, so no document without words matches.
+    """
     texts = spark.createDataFrame(KNOWN_LICENCES if licences is None else licences, "licence string, text string")
-    return (texts.select("licence", canonical_digest(F.col("text")).alias("digest")).filter("digest IS NOT NULL")
+    return (texts.select("licence", canonical_digest(F.col("text")).alias("digest")).filter(F.col("digest") != canonical_digest(F.lit("")))
             .groupBy("digest").agg(F.min("licence").alias("licence")))
 
 
@@ -88,5 +92,5 @@ def licence_matches(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", t
     units = F.concat(F.array(F.col(text_col)), F.split(text_col, "\n"))
     return (docs.select(F.col(id_col), F.posexplode(units).alias("line", "_unit"))
             .withColumn("digest", canonical_digest(F.col("_unit"))).drop("_unit")
-            .join(known.select("digest", "licence"), "digest")
+            .join(broadcast_if_small(known.select("digest", "licence")), "digest")
             .select(id_col, "line", "licence", "digest"))
