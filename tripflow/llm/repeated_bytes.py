@@ -18,7 +18,7 @@ from .blocks import covered, text_blocks, window_starts
 from .passages import Unit, recurring_ranges, removed_mask
 
 MATCH_BYTES = 100
-GRAM_BYTES = 24
+GRAM_BYTES = 16
 
 
 def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:

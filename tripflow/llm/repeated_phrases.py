@@ -19,7 +19,7 @@ from .blocks import find_words, text_blocks, window_starts
 from .passages import Unit, recurring_ranges, removed_mask
 
 WINDOW_WORDS = 35
-GRAM_WORDS = 12
+GRAM_WORDS = 6
 
 
 def find_passages(texts: list[bytes], copies: np.ndarray, window: int) -> list[list[tuple[int, int]]]:
