@@ -81,8 +81,23 @@ def test_no_documents(spark):
     assert repeated_phrases.drop_repeated_phrases(docs).count() == repeated_bytes.drop_repeated_bytes(docs).count() == 0
 
 
-def test_ranks_follow_the_order_of_beginnings():
-    data = b"abcabcabxabcab"
-    ranks = repeated_bytes.suffix_ranks(np.frombuffer(data, np.uint8), 5)
-    beginnings = [data[i:i + 5] for i in range(len(data))]
-    assert [sorted(set(beginnings)).index(b) + 1 for b in beginnings] == ranks.tolist()
+def test_run_index_gives_each_suffix_its_neighbour():
+    text = np.frombuffer(b"abcabcabxabcab" * 3 + b"aaaa", np.uint8).astype(np.int64)
+    suffixes = [text[i:].tolist() for i in range(len(text))]
+    order = sorted(range(len(text)), key=suffixes.__getitem__)
+    index = repeated_bytes.RunIndex(text)
+    neighbours, shared = index.matching_statistics(np.arange(len(text)))
+    for before, place in zip(order, order[1:]):
+        alike = next(n for n in range(len(text)) if suffixes[before][n:n + 1] != suffixes[place][n:n + 1])
+        assert (neighbours[place], shared[place]) == (before, alike)
+    assert len(index.heads) < len(text) / 2
+
+
+def test_later_matches_in_made_up_texts():
+    rng = random.Random(5)
+    for _ in range(300):
+        size = rng.choice([1, 2, 3, 5, 9])
+        texts = [bytes(rng.choices(b"ab", k=rng.choice([0, 1, 3, 10, 40]))) for _ in range(rng.randrange(1, 8))]
+        found = repeated_bytes.find_later_matches(texts, size)
+        plain = plain_bytes({i: t.decode() for i, t in enumerate(texts)}, size)
+        assert [sum(end - start for start, end in spans) for spans in found] == [row[2] for row in plain]

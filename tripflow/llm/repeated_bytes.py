@@ -1,8 +1,12 @@
-"""Take out byte strings that occur earlier in a corpus, with suffix arrays.
-
-Texts that may share a long match are sorted together by their suffixes.
-Suffixes that agree in the first ``length`` bytes are neighbours in that order,
-and all but the earliest in the corpus are repeats.
+"""Take out byte strings that occur earlier in a corpus, with a run-length index.
+
+Texts that may share a long match are indexed together.  Their suffixes are
+sorted, and the byte before each suffix gives the Burrows-Wheeler transform,
+which has few runs when texts repeat.  Only run boundaries are kept: the
+suffixes on both sides and how far they agree.  Streaming over the texts turns
+these samples into matching statistics: for every position, another place that
+begins alike and the length of the match.  Long matches link all places of a
+string, and all but the earliest place in the corpus are repeats.
 """
 
 from __future__ import annotations
@@ -21,20 +25,75 @@ MATCH_BYTES = 100
 GRAM_BYTES = 16
 
 
-def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
-    """Rank of every suffix by its first ``length`` bytes; equal beginnings rank equal.
+#: Symbols are bytes above a text end and the end of the sequence; seven fit in one integer.
+_TEXT_END, _FIRST_BYTE = 1, 2
+_PACKED, _SYMBOL_BITS = 7, 9
+
+
+def _packed(symbols: np.ndarray) -> np.ndarray:
+    """The next seven symbols from every position, and from the end of the sequence, as one integer."""
+    padded = np.concatenate([symbols, np.zeros(_PACKED, np.int64)])
+    keys = np.zeros(len(symbols) + 1, np.int64)
+    for k in range(_PACKED):
+        keys = keys << _SYMBOL_BITS | padded[k:k + len(keys)]
+    return keys
+
 
-    Sorts by one byte, then by doubling prefixes, until two sorted prefixes
-    that may overlap span the length.
+def suffix_order(packed: np.ndarray) -> np.ndarray:
+    """Positions of all suffixes in sorted order, by doubling the sorted prefixes.
+
+    Only suffixes that still tie with others are sorted again.
+    """
+    n, span = len(packed) - 1, _PACKED
+    order = np.argsort(packed[:-1])
+    new = np.diff(packed[order], prepend=-1) != 0
+    ranks = np.zeros(n + 1, np.int64)
+    rows = np.arange(n)
+    while True:
+        ranks[order[rows]] = np.maximum.accumulate(np.where(new, np.arange(1, n + 1), 0))[rows]
+        rows = np.flatnonzero(~new | ~np.append(new[1:], True))
+        if not len(rows):
+            return order
+        tied = order[rows]
+        keys = ranks[tied] * (n + 1) + ranks[np.minimum(tied + span, n)]
+        again = np.argsort(keys)
+        order[rows] = tied[again]
+        new[rows] = np.diff(keys[again], prepend=-1) != 0
+        span *= 2
+
+
+class RunIndex:
+    """A run-length compressed Burrows-Wheeler transform, sampled at its run ends.
+
+    For each run it holds the position of the suffix at its head, that of the
+    suffix sorted just before, which ends the previous run, and the number of
+    symbols both share.
     """
-    ranks, span = data.astype(np.int64) + 1, 1
-    while span < length:
-        step = min(span, length - span)
-        after = np.zeros_like(ranks)
-        after[:-step or None] = ranks[step:]
-        _, ranks = np.unique(ranks * (ranks.max() + 1) + after, return_inverse=True)
-        ranks, span = ranks + 1, span + step
-    return ranks
+
+    def __init__(self, symbols: np.ndarray) -> None:
+        packed = _packed(symbols)
+        order = suffix_order(packed)
+        transform = np.where(order > 0, symbols[order - 1], 0)
+        runs = np.flatnonzero(np.diff(transform, prepend=-1))
+        heads, ends = order[runs], order[np.maximum(runs - 1, 0)]
+        shared = np.zeros(len(runs), np.int64)
+        for step, codes in ((_PACKED, packed), (1, np.append(symbols, 0))):
+            alike = np.flatnonzero(heads != ends)
+            while len(alike):
+                alike = alike[codes[heads[alike] + shared[alike]] == codes[ends[alike] + shared[alike]]]
+                shared[alike] += step
+        by_place = np.argsort(heads)
+        self.heads, self.ends, self.shared = heads[by_place], ends[by_place], shared[by_place]
+
+    def matching_statistics(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The suffix sorted before the one at each position, and how many symbols they share.
+
+        From one sampled position to the next both suffixes move on together,
+        so the match gets shorter by one symbol at each step.
+        """
+        run = np.searchsorted(self.heads, positions, "right") - 1
+        steps = positions - self.heads[run]
+        return self.ends[run] + steps, self.shared[run] - steps
 
 
 def find_later_matches(texts: list[bytes], length: int) -> list[list[tuple[int, int]]]:
@@ -44,10 +103,20 @@ def find_later_matches(texts: list[bytes], length: int) -> list[list[tuple[int,
     left in the same one.
     """
     block = next(text_blocks(pa.array(texts, pa.binary()), max_bytes=1 << 62))
+    text = np.repeat(np.arange(len(block)), np.diff(block.offsets))
+    symbols = np.full(len(block.data) + len(block), _TEXT_END, np.int64)
+    symbols[np.arange(len(text)) + text] = block.data.astype(np.int64) + _FIRST_BYTE
     starts = window_starts(block.offsets, length)
-    ranks = suffix_ranks(block.data, length)[starts]
-    _, first, kind = np.unique(ranks, return_index=True, return_inverse=True)
-    later = starts[first[kind] != np.arange(len(starts))]
+    places = starts + text[starts]
+
+    sources, shared = RunIndex(symbols).matching_statistics(places)
+    string = np.arange(len(symbols))
+    string[places] = np.where(shared >= length, sources, places)
+    while not np.array_equal(string, further := string[string]):
+        string = further
+    earliest = np.zeros_like(string)
+    earliest[string[places[::-1]]] = places[::-1]
+    later = starts[earliest[string[places]] != places]
     edges = np.diff(covered(later, length, len(block.data)).astype(np.int8), prepend=0, append=0)
     # A range never runs on into the next text.
     cuts = block.offsets[1:-1]
