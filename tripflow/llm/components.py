@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from ..workspace import fresh_path
 
 
-def _written(edges: DataFrame) -> DataFrame:
-    """Store a step's edges.  Reading them back forgets how they were made.
+def written(rows: DataFrame, label: str = "links") -> DataFrame:
+    """Store a step's rows below the checkpoint folder and read them back.
 
-    A checkpoint would keep the filters of all earlier steps as known facts,
-    and planning would slow down with each step.
+    A checkpoint would take more room, and it would keep the filters of all
+    earlier steps as known facts, so that planning slows down with each step.
     """
-    path = fresh_path(edges.sparkSession, "links")
-    edges.write.parquet(path)
-    return edges.sparkSession.read.parquet(path)
+    path = fresh_path(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
 
 def _to_least(edges: DataFrame) -> DataFrame:
@@ -34,13 +34,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     number of steps grows with the logarithm of a component's size, and each
     step is written below the checkpoint folder.
     """
-    edges = _written(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).filter("u <> v").distinct())
+    edges = written(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).filter("u <> v").distinct())
     state = None
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = _to_least(both).filter("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
         small = _to_least(large)
-        edges = _written(small.select("u", F.col("least").alias("v")).unionByName(
+        edges = written(small.select("u", F.col("least").alias("v")).unionByName(
             small.select(F.col("v").alias("u"), F.col("least").alias("v"))).filter("u <> v").distinct())
         before, state = state, edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == before:

@@ -5,6 +5,10 @@ smallest short gram inside them.  Equal windows have equal anchors, so only
 stretches of text whose anchor occurs twice can hold a repeat.  Neighbouring
 windows with one anchor form a stretch; equal stretches are examined once,
 and one text of each goes to the task that has all others of its anchor.
+
+Grams that many texts share come last in the choice of anchors.  A window that
+reaches beyond a widespread passage then has an anchor outside it, so texts do
+not gather around the passage only because it stands in different surroundings.
 """
 
 from __future__ import annotations
@@ -19,9 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .blocks import Block, RangeHash, anchors, find_words, text_blocks, window_starts
+from .components import written
 
 #: Texts examined together in one task's memory; an anchor's texts stay together.
 CHUNK_BYTES = 1 << 20
+#: A gram is common when a block of texts holds it this often.  At most so many
+#: are used; they steer which texts are examined together, not what is found.
+COMMON_IN_BLOCK = 12
+MOST_COMMON = 100_000
+_MARKS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -40,7 +50,34 @@ class Unit:
         return block.byte_hash(), block.offsets
 
 
-def _stretches(block: Block, unit: Unit) -> tuple[np.ndarray, ...]:
+def common_grams(docs: DataFrame, unit: Unit) -> np.ndarray:
+    """Hashes of the grams that recur most within blocks of texts, ``MOST_COMMON`` at most."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch.column(0)):
+                hashes, bounds = unit.hashes(block)
+                starts = window_starts(bounds, unit.gram)
+                grams, counts = np.unique(hashes(starts, starts + unit.gram), return_counts=True)
+                often = counts >= COMMON_IN_BLOCK
+                yield pa.RecordBatch.from_arrays([pa.array(grams[often].view(np.int64)), pa.array(counts[often].astype(np.int64))], ["gram", "n"])
+
+    counted = docs.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return counted.orderBy(F.desc("n"), "gram").limit(MOST_COMMON).select("gram").toPandas()["gram"].to_numpy(np.int64).view(np.uint64)
+
+
+def _marks(common: np.ndarray) -> np.ndarray:
+    """A table that tells common grams by the low bits of their hash.
+
+    Some other grams share those bits, which does no harm: equal grams are
+    treated alike everywhere.
+    """
+    marks = np.zeros(_MARKS, np.uint64)
+    marks[common & np.uint64(_MARKS - 1)] = 1
+    return marks
+
+
+def _stretches(block: Block, unit: Unit, marks: np.ndarray) -> tuple[np.ndarray, ...]:
     """Text, start, end (in units of the text), anchor and digest of each stretch."""
     hashes, bounds = unit.hashes(block)
     starts = window_starts(bounds, unit.window)
@@ -49,7 +86,8 @@ def _stretches(block: Block, unit: Unit) -> tuple[np.ndarray, ...]:
         return none, none, none, none, none
     grams = np.arange(bounds[-1] - unit.gram + 1)
     gram_hashes = hashes(grams, grams + unit.gram)
-    picked = anchors(gram_hashes, starts, unit.window - unit.gram + 1)
+    order = gram_hashes >> np.uint64(1) | marks[gram_hashes & np.uint64(_MARKS - 1)] << np.uint64(63)
+    picked = anchors(order, starts, unit.window - unit.gram + 1)
     head = np.flatnonzero(np.diff(picked, prepend=-1))
     first, last = starts[head], starts[np.append(head[1:], len(starts)) - 1]
     text = np.searchsorted(bounds, first, "right") - 1
@@ -59,11 +97,13 @@ def _stretches(block: Block, unit: Unit) -> tuple[np.ndarray, ...]:
 
 def stretches(docs: DataFrame, unit: Unit) -> DataFrame:
     """All stretches of all documents (columns ``id`` and ``text``)."""
+    common = common_grams(docs, unit)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = _marks(common)
         for batch in batches:
             for block in text_blocks(batch.column(1)):
-                text, start, end, anchor, digest = _stretches(block, unit)
+                text, start, end, anchor, digest = _stretches(block, unit, marks)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(text + block.first)), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)),
                      pa.array(anchor), pa.array(digest)], ["id", "start", "end", "anchor", "digest"])
@@ -112,8 +152,9 @@ def recurring_ranges(docs: DataFrame, unit: Unit, find: Finder, once_kept: bool)
     docs = docs.select(F.col("id").cast("long"), "text").filter("text IS NOT NULL")
     found = stretches(docs, unit)
     often = found.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
-    kinds = (found.join(often, "anchor").groupBy("anchor", "digest")
-             .agg(F.count("*").alias("copies"), F.min(F.struct("id", "start", "end")).alias("first")).checkpoint())
+    found = written(found.join(often, "anchor"), "stretches")
+    kinds = written(found.groupBy("anchor", "digest")
+                    .agg(F.count("*").alias("copies"), F.min(F.struct("id", "start", "end")).alias("first")), "stretch-kinds")
 
     def examine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _by_anchor(batches):
@@ -125,7 +166,8 @@ def recurring_ranges(docs: DataFrame, unit: Unit, find: Finder, once_kept: bool)
 
     range_list = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
     verdicts = (_texts(docs, kinds, unit).repartition("anchor").sortWithinPartitions("anchor")
-                .mapInArrow(examine, "digest long, found array<struct<start: int, end: int>>, first_id long, first_start int").checkpoint())
+                .mapInArrow(examine, "digest long, found array<struct<start: int, end: int>>, first_id long, first_start int"))
+    verdicts = written(verdicts, "stretch-verdicts")
     if once_kept:
         is_first = (F.col("id") == F.col("first_id")) & (F.col("start") == F.col("first_start"))
         whole = F.array(F.struct(F.lit(0).alias("start"), (F.col("end") - F.col("start")).alias("end")))
