@@ -9,8 +9,11 @@ agree in a coordinate with the probability of their Jaccard similarity.
 Documents that agree in a whole band of coordinates are candidates.  Equal sets
 count as one document.  In each band's bucket, first everyone is compared with
 the most central member.  Whoever is still in another group than a fellow
-member is then compared with that member too, unless both distances to the
-central one rule a link out.  Every link counts only after comparing full sets.
+member is then compared with that member too, unless the distances to the central
+one or the parities of both sets rule a link out.  Parities tell for each of many
+parts of the hash range whether a set has an odd number of shingles there; two
+sets differ in at least as many shingles as they have different parities.  Every
+link counts only after comparing full sets.
 """
 
 from __future__ import annotations
@@ -29,6 +32,8 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 #: At a similarity of 0.8, 40 bands of 5 miss about one pair in ten million.
 BANDS, BAND_ROWS = 40, 5
+#: 64-bit words that hold a set's parities.
+PARITY_WORDS = 16
 
 _ROUND_BITS = np.uint64(54)
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -73,6 +78,15 @@ def sketch(hashes: np.ndarray, bounds: np.ndarray, size: int = BANDS * BAND_ROWS
     return sketches.reshape(n_sets, size)
 
 
+def parities(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """``PARITY_WORDS`` words per set, with a bit for each part of the hash range that holds an odd number."""
+    words = np.zeros((len(bounds) - 1) * PARITY_WORDS, np.uint64)
+    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    place = (hashes >> np.uint64(6) & np.uint64(PARITY_WORDS - 1)).astype(np.int64)
+    np.bitwise_xor.at(words, owner * PARITY_WORDS + place, np.uint64(1) << (hashes & np.uint64(63)))
+    return words
+
+
 def _long_lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values.view(np.int64)))
 
@@ -103,22 +117,31 @@ def document_sketches(docs: DataFrame, words_each: int, id_col: str, text_col: s
 
 
 def _sets_of(docs: DataFrame, wanted: DataFrame, words_each: int, id_col: str, text_col: str) -> DataFrame:
-    """Full shingle sets of the documents whose ids are in ``wanted``."""
+    """Full shingle sets, and their parities, of the documents whose ids are in ``wanted``."""
     chosen = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(wanted, "id", "left_semi")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first, len(block)),
-                                                  _long_lists(*shingle_sets(block, words_each))], ["id", "shingles"])
+                hashes, bounds = shingle_sets(block, words_each)
+                words = _long_lists(parities(hashes, bounds), np.arange(len(block) + 1) * PARITY_WORDS)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first, len(block)), _long_lists(hashes, bounds), words],
+                                                 ["id", "shingles", "parities"])
 
-    return chosen.mapInArrow(run, f"id {chosen.schema['id'].dataType.simpleString()}, shingles array<long>")
+    return chosen.mapInArrow(run, f"id {chosen.schema['id'].dataType.simpleString()}, shingles array<long>, parities array<long>")
 
 
 def _similar_sizes(a: Column, b: Column, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
+def _may_be_similar(percent: int) -> Column:
+    """Whether sizes and parities of two sets leave room for enough shared shingles."""
+    total = F.col("n_shingles") + F.col("other_n_shingles")
+    differing = sum(F.bit_count(F.get("parities", F.lit(i)).bitwiseXOR(F.get("other_parities", F.lit(i)))) for i in range(PARITY_WORDS))
+    return 100 * (total - differing) >= percent * (total + differing)
+
+
 def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Add the sizes of intersection and union to pairs of ids ``a`` and ``b``."""
     left, right = (sets.select(F.col("id").alias(name), F.col("shingles").alias(f"set_{name}")) for name in "ab")
@@ -161,13 +184,13 @@ def near_duplicates(docs: DataFrame, words_each: int = SHINGLE_WORDS, percent: i
               .select("band", "id", "n_shingles", F.coalesce("component", "id").alias("component"),
                       F.when(F.col("id") == F.col("hub"), 0.0).otherwise(1 - F.col("shared") / F.col("joint")).alias("distance")))
     split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("band")
-    placed = placed.join(split, "band").checkpoint()
+    placed = placed.join(split, "band").join(sets.select("id", "parities"), "id").checkpoint()
     other = placed.select("band", *(F.col(c).alias(f"other_{c}") for c in placed.columns if c != "band"))
     reach = 1 - percent / 100 + 1e-9
     open_pairs = (placed.join(other, "band")
                   .filter((F.col("component") < F.col("other_component"))
                           & (F.abs(F.col("distance") - F.col("other_distance")) <= reach) & (F.col("distance") > 0) & (F.col("other_distance") > 0)
-                          & _similar_sizes(F.col("n_shingles"), F.col("other_n_shingles"), percent))
+                          & _similar_sizes(F.col("n_shingles"), F.col("other_n_shingles"), percent) & _may_be_similar(percent))
                   .select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct())
     more = _compare(open_pairs, sets).filter(is_link).select("a", "b").checkpoint()
     if not more.isEmpty():
