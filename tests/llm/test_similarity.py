@@ -116,3 +116,12 @@ def test_nearest_vectors(spark, monkeypatch):
         got = top_k.top_k(vectors, F.col("vec_id") % 50 == 0).collect()
         assert sorted(map(tuple, got)) == sorted(plain_top(rows))
     assert top_k.top_k(vectors.limit(0), F.col("vec_id") % 50 == 0).count() == 0
+
+
+def test_parities_never_overstate_the_difference():
+    rng = np.random.default_rng(3)
+    for size in (0, 1, 40, 3000):
+        common = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        one, other = (np.unique(np.concatenate([common, rng.integers(0, 1 << 63, n, dtype=np.uint64)])) for n in (5, 30))
+        words = near_duplicates.parities(np.concatenate([one, other]), np.array([0, len(one), len(one) + len(other)])).reshape(2, -1)
+        assert 0 < np.bitwise_count(words[0] ^ words[1]).sum() <= len(np.setxor1d(one, other))
