@@ -118,6 +118,13 @@ def test_zone_load_all_or_nothing(spark, scratch):
                    (4, "location_id", "null_key"), (5, "location_id", "duplicate_key"),
                    (6, "location_id", "bad_value"), (7, "zone", "too_long")]
     assert spark.read.parquet(table).count() == 2
+    # an open quote, missing and surplus fields, a quoted empty id
+    write(scratch, "zones/taxi_zone_lookup.csv",
+          [ZONE_HEADER, '3,"C","x","y"', '4,"D,"x","y"', '5,"E"', '6,"F","x","y","z"', '"","G","x","y"'])
+    got = sorted(wl.zone_lookup_load(spark, scratch, table).collect(), key=lambda r: r.line_no)
+    assert [tuple(r) for r in got] == [(3, None, "field_count"), (4, None, "field_count"), (5, None, "field_count"),
+                                       (6, "location_id", "bad_value")]
+    assert spark.read.parquet(table).count() == 2
 
 
 def test_green_load_checks(spark, scratch):
@@ -126,13 +133,13 @@ def test_green_load_checks(spark, scratch):
     write(scratch, "green/b1/green_tripdata_2019-01.csv",
           [GREEN_HEADER, green_line(), green_line(vendor="40000"), green_line(flag="NO"),
            green_line(pickup="soon"), green_line(pu="999"), green_line(flag='""'), green_line(pu=""),
-           "1,2,3"])
+           "1,2,3", green_line(vendor='""'), green_line(pickup='""')])
     got = sorted(((r.line_no, r.column_name, r.violation)
                   for r in wl.green_trip_bulk_load(spark, scratch, zones, table).collect()),
                  key=lambda t: (t[0], t[1] or "", t[2]))
     assert got == [(3, "vendor_id", "bad_value"), (4, "store_and_fwd_flag", "too_long"),
                    (5, "lpep_pickup_datetime", "bad_value"), (6, "pu_location_id", "unknown_zone"),
-                   (9, None, "field_count")]
+                   (9, None, "field_count"), (10, "vendor_id", "bad_value"), (11, "lpep_pickup_datetime", "bad_value")]
     assert spark.read.parquet(table).count() == 0
     write(scratch, "green/b1/green_tripdata_2019-01.csv", [GREEN_HEADER, green_line(), green_line(flag='""')])
     assert wl.green_trip_bulk_load(spark, scratch, zones, table).count() == 0
@@ -164,15 +171,19 @@ def test_initial_load_reports_each_file(spark, scratch):
     write(scratch, "zones/taxi_zone_lookup.csv", [ZONE_HEADER, '1,"A","Zone 1","Yellow"', '2,"B","Zone 2","x"'])
     write(scratch, "green/b1/green_tripdata_2019-01.csv", [GREEN_HEADER, green_line(), green_line(pu="2")])
     write(scratch, "green/b2/green_tripdata_2019-01.csv", [GREEN_HEADER, green_line(), green_line(pu="9")])
+    write(scratch, "green/b3/green_tripdata_2019-01.csv", [GREEN_HEADER])
+    write(scratch, "green/b3/green_tripdata_2019-02.csv", [GREEN_HEADER, green_line()])
     assert wl.create_warehouse_tables(spark, f"{scratch}/wh") == {"taxi_zone": True, "trip": True}
     result = wl.initial_load(spark, scratch, f"{scratch}/wh")
     files = {r.source_file: tuple(r)[1:] for r in result.files.collect()}
     assert files == {"zones/taxi_zone_lookup.csv": ("loaded", 2, 0),
                      "green/b1/green_tripdata_2019-01.csv": ("loaded", 2, 0),
-                     "green/b2/green_tripdata_2019-01.csv": ("rejected", 0, 1)}
+                     "green/b2/green_tripdata_2019-01.csv": ("rejected", 0, 1),
+                     "green/b3/green_tripdata_2019-01.csv": ("loaded", 0, 0),
+                     "green/b3/green_tripdata_2019-02.csv": ("loaded", 1, 0)}
     assert [tuple(r) for r in result.violations.collect()] == [
         ("green/b2/green_tripdata_2019-01.csv", 3, "pu_location_id", "unknown_zone")]
-    assert spark.read.parquet(f"{scratch}/wh/trip").count() == 2
+    assert spark.read.parquet(f"{scratch}/wh/trip").count() == 3
     missing = ml.load_month(spark, scratch, f"{scratch}/wh/yellow", "2019-04")
     assert (missing.status, missing.files, missing.rows_written) == ("missing", 0, 0)
 

@@ -77,13 +77,12 @@ def _domain_found(schema: T.StructType, limits: dict[str, int], skip: Sequence[s
         if f.name in skip:
             continue
         raw = field_value(i)
-        present = raw.isNotNull() & (raw != "")
         if f.name in limits:
-            bad, kind = present & (F.length(raw) > limits[f.name]), "too_long"
+            bad, kind = F.length(raw) > limits[f.name], "too_long"
         elif isinstance(f.dataType, T.StringType):
             continue
         else:
-            bad, kind = present & parse_declared(raw, f.dataType).isNull(), "bad_value"
+            bad, kind = raw.isNotNull() & parse_declared(raw, f.dataType).isNull(), "bad_value"
         found.append(F.when(bad, F.struct(F.lit(f.name).alias("column_name"), F.lit(kind).alias("violation"))))
     return found
 
@@ -101,7 +100,7 @@ def domain_violations(recs: DataFrame, schema: T.StructType, limits: dict[str, i
                       skip: Sequence[str] = ()) -> DataFrame:
     """Fields that do not parse as their declared type, or exceed its length.
 
-    NULL (unquoted empty) and '' pass.  ``skip`` names columns checked
+    NULL (unquoted empty) passes; '' (quoted empty) is text only.  ``skip`` names columns checked
     elsewhere (e.g. keys).
     """
     found = _domain_found(schema, limits, skip)

@@ -27,6 +27,7 @@ from tripflow.streaming.sinks import TopicSink
 
 ZONE_FILE = "zones/taxi_zone_lookup.csv"
 DEFAULT_MONTH = "2019-01"
+ALL_MONTHS = "*"
 YELLOW_NAME = r"yellow_tripdata_([0-9]{4}-[0-9]{2})\.csv\.gz$"
 # Detected types a table column of the key type can take without loss.
 WIDENS_TO = {"double": ("bigint",), "string": ("bigint", "double", "timestamp")}

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tripflow.operators import checks
 from tripflow.operators import csv_records as rec
 from tripflow.operators.joins import broadcast_if_small
-from tripflow.plans.landing_scans import ZONE_FILE, green_files
+from tripflow.plans.landing_scans import ALL_MONTHS, ZONE_FILE, green_files
 from tripflow.schemas import TRIP_TABLE, TRIP_TEXT_LIMITS, ZONE_TABLE, ZONE_TEXT_LIMIT
 from tripflow.sources import warehouse
-from tripflow.sources.landing import read_lines
+from tripflow.sources.landing import list_files, read_lines
 
 ZONE_LIMITS = {"borough": ZONE_TEXT_LIMIT, "zone": ZONE_TEXT_LIMIT, "service_zone": ZONE_TEXT_LIMIT}
 LOCATION_FIELDS = {"pu_location_id": 5, "do_location_id": 6}
@@ -33,9 +33,12 @@ class LoadResult:
     rows_written: int
 
 
+def _zone_parsed(spark: SparkSession, landing_root: str) -> DataFrame:
+    return rec.parsed_lines(read_lines(spark, landing_root, ZONE_FILE), with_values=True).checkpoint()
+
+
 def _zone_records(spark: SparkSession, landing_root: str) -> DataFrame:
-    parsed = rec.parsed_lines(read_lines(spark, landing_root, ZONE_FILE), with_values=True)
-    return rec.split_parsed(parsed.checkpoint())[0]
+    return rec.split_parsed(_zone_parsed(spark, landing_root))[0]
 
 
 def zone_key_rows(recs: DataFrame) -> DataFrame:
@@ -45,23 +48,27 @@ def zone_key_rows(recs: DataFrame) -> DataFrame:
                        F.when(key != "", key).try_cast("int").alias("location_id"))
 
 
-def zone_violations(recs: DataFrame, existing: DataFrame | None) -> DataFrame:
-    """All zone lookup violations: key (null, duplicate), type and length."""
-    keys = zone_key_rows(recs)
-    key_v = checks.key_violations(keys, existing).select(
+def zone_violations(parsed: DataFrame, existing: DataFrame | None) -> DataFrame:
+    """All zone lookup violations: field count, key (null, duplicate), type and length.
+
+    A line that leaves a quote open or lacks one field per column is reported
+    once as ``field_count``, with no column, and not checked further.
+    """
+    whole = parsed.where(F.col("_ok") & (F.size("tokens") == len(ZONE_TABLE.fields)))
+    key_v = checks.key_violations(zone_key_rows(whole), existing).select(
         "source_file", "line_no", F.lit("location_id").alias("column_name"), "violation")
-    domain = checks.domain_violations(recs, ZONE_TABLE, ZONE_LIMITS)
-    return key_v.unionByName(domain)
+    return key_v.unionByName(checks.line_violations(parsed, ZONE_TABLE, ZONE_LIMITS))
 
 
 def load_zone_lookup(spark: SparkSession, landing_root: str, zone_table: str) -> LoadResult:
     """Create the zone table if absent, then load the lookup file all or nothing."""
     warehouse.create_if_absent(spark, zone_table, ZONE_TABLE)
     existing = warehouse.read_at(spark, zone_table, ZONE_TABLE)
-    recs = _zone_records(spark, landing_root)
-    found = zone_violations(recs, existing).checkpoint()
+    parsed = _zone_parsed(spark, landing_root)
+    found = zone_violations(parsed, existing).checkpoint()
     if not found.isEmpty():
         return LoadResult(found, 0)
+    recs, _bad = rec.split_parsed(parsed)
     n = warehouse.append_counted(recs.select(*checks.declared_values(ZONE_TABLE)), zone_table)
     return LoadResult(found, n)
 
@@ -78,7 +85,7 @@ def zone_key_violations(spark: SparkSession, landing_root: str) -> DataFrame:
     return checks.key_violations(keys).select("line_no", "location_id", "violation")
 
 
-def trip_domain_violations(spark: SparkSession, landing_root: str, month: str = "2019-01") -> DataFrame:
+def trip_domain_violations(spark: SparkSession, landing_root: str, month: str = ALL_MONTHS) -> DataFrame:
     """Raw values of the zone and green files that do not fit their declared types."""
     zone = checks.domain_violations(_zone_records(spark, landing_root), ZONE_TABLE, ZONE_LIMITS)
     green_recs, _bad = _green_records(spark, landing_root, month)
@@ -158,24 +165,25 @@ class InitialLoad:
 
 
 def warehouse_initial_load(spark: SparkSession, landing_root: str, warehouse_dir: str,
-                           month: str = "2019-01") -> DataFrame:
+                           month: str = ALL_MONTHS) -> DataFrame:
     """Set up the warehouse; one row per input file with status, rows written and violations."""
     return initial_load(spark, landing_root, warehouse_dir, month).files
 
 
 def initial_load(spark: SparkSession, landing_root: str, warehouse_dir: str,
-                 month: str = "2019-01") -> InitialLoad:
+                 month: str = ALL_MONTHS) -> InitialLoad:
     """Create both tables, load the zone lookup, then each green file all or nothing.
 
     Green files are checked together but decided one by one: only the rows of
-    files without violations are appended, in one write.
+    files without violations are appended, in one write.  Files without data
+    lines count as loaded with no rows.
     """
     zone_table, trip_table = f"{warehouse_dir}/taxi_zone", f"{warehouse_dir}/trip"
     create_warehouse_tables(spark, warehouse_dir)
     zone = load_zone_lookup(spark, landing_root, zone_table)
     zones = warehouse.read_at(spark, zone_table, ZONE_TABLE)
     parsed = _green_parsed(spark, landing_root, month)
-    recs, bad = rec.split_parsed(parsed)
+    recs, _bad = rec.split_parsed(parsed)
     found = green_violations(parsed, zones).checkpoint()
     per_file = found.groupBy("source_file").agg(F.count(F.lit(1)).alias("violation_count")).checkpoint()
     # One row per file: broadcast, so a file holding most rows is not one task.
@@ -183,7 +191,7 @@ def initial_load(spark: SparkSession, landing_root: str, warehouse_dir: str,
     written = clean.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_written")).checkpoint()
     if not written.isEmpty():
         warehouse.append(clean.select(*checks.declared_values(TRIP_TABLE)), trip_table)
-    files = recs.select("source_file").unionByName(bad.select("source_file")).distinct()
+    files = list_files(spark, landing_root, green_files(month)).select("source_file")
     green = (files.join(per_file, "source_file", "left").join(written, "source_file", "left")
              .select("source_file",
                      F.when(F.col("violation_count").isNull(), "loaded").otherwise("rejected").alias("status"),
