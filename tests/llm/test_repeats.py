@@ -101,3 +101,8 @@ def test_later_matches_in_made_up_texts():
         found = repeated_bytes.find_later_matches(texts, size)
         plain = plain_bytes({i: t.decode() for i, t in enumerate(texts)}, size)
         assert [sum(end - start for start, end in spans) for spans in found] == [row[2] for row in plain]
+
+
+def test_passages_end_with_their_text():
+    found = repeated_phrases.find_passages([b"x a", b"a y", b"b z"], np.ones(3, int), 1)
+    assert found == [[(1, 2)], [(0, 1)], []]

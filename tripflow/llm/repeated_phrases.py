@@ -34,7 +34,7 @@ def find_passages(texts: list[bytes], copies: np.ndarray, window: int) -> list[l
     _, kind = np.unique(words.sequence_hash()(starts, starts + window), return_inverse=True)
     recurs = np.bincount(kind, copies[words.text[starts]])[kind] > 1
     starts = starts[recurs]
-    head = np.flatnonzero(np.diff(starts, prepend=-2) != 1 | (np.diff(words.text[starts], prepend=-1) != 0))
+    head = np.flatnonzero((np.diff(starts, prepend=-2) != 1) | (np.diff(words.text[starts], prepend=-1) != 0))
     ends = starts[np.append(head[1:], len(starts))[:len(head)] - 1] + window
 
     automaton = ahocorasick.Automaton()
