@@ -1,7 +1,7 @@
 """Find documents and lines that are a known licence text, word for word.
 
 Texts are brought to a canonical form in which case, punctuation, white space,
-copyright lines and equivalent spellings make no difference.  The digest of
+copyright notices and equivalent spellings make no difference.  The digest of
 the whole canonical text is then looked up among those of known licences.
 """
 
@@ -60,12 +60,23 @@ KNOWN_LICENCES = [
 ]
 
 
+#: Words after "copyright" in running licence text, where a wrapped line can begin with it.
+_NO_HOLDER = (r"(?:and|are|as|disclaimer|doctrines|for|holders?|if|in|interests?|is|laws?|licen[cs]es?|notices?|of|on|or|owners?|ownership|"
+              r"permission|protection|resulting|statements?|to|treaty|treaties|the (?:library|program|software|work))\b")
+#: A line that is a copyright notice: the word with a sign, a year or a holder, or a sign.
+_NOTICE = (r"(?m)^[\t\x20]*(?:copyright(?:[\t\x20:,]*(?:\(c\)|[©0-9\[<])|[\t\x20:]+(?!" + _NO_HOLDER + r")\p{L})|©|"
+           r"all rights reserved\.?[\t\x20]*$|\(c\)%s).*$")
+
+
 def canonical_digest(text: Column) -> Column:
     """SHA-256 of a text's canonical form, which is empty for null and wordless texts.
 
-    Lines that begin with "copyright", "(c)" or the copyright sign are dropped.
+    Copyright notices on lines of their own are dropped.  In a text with an
+    item (b), a line that begins with (c) is a notice only if a year follows.
     """
-    form = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"(?m)^[\t\x20]*(copyright\b|\(c\)|©).*$", " ")
+    form = F.lower(F.coalesce(text, F.lit("")))
+    form = (F.when(F.contains(form, F.lit("(b)")), F.regexp_replace(form, _NOTICE % r"[\t\x20]*(?:copyright|[0-9\[<])", " "))
+            .otherwise(F.regexp_replace(form, _NOTICE % "", " ")))
     form = F.concat(F.lit(" "), F.regexp_replace(form, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for found, kept in EQUIVALENT_SPELLINGS:
         form = F.replace(form, F.lit(f" {found} "), F.lit(f" {kept} "))
