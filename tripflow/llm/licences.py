@@ -7,6 +7,9 @@ the whole canonical text is then looked up among those of known licences.
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from ..operators.joins import broadcast_if_small
 EQUIVALENT_SPELLINGS = [
     ("licence", "license"), ("sublicence", "sublicense"), ("acknowledgement", "acknowledgment"),
     ("analogue", "analog"), ("authorisation", "authorization"), ("authorised", "authorized"),
-    ("favour", "favor"), ("initialise", "initialize"), ("merchantibility", "merchantability"),
+    ("favour", "favor"), ("https", "http"), ("initialise", "initialize"), ("merchantibility", "merchantability"),
     ("non infringement", "noninfringement"), ("organisation", "organization"), ("per cent", "percent"),
     ("sub license", "sublicense"), ("utilisation", "utilization"), ("whilst", "while"), ("wilful", "willful"),
 ]
@@ -40,26 +43,56 @@ INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
 ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE."""
 
-#: Licence texts and the usual one-line notices, by SPDX identifier.
-KNOWN_LICENCES = [
-    ("MIT", MIT_TEXT),
-    ("MIT", "The MIT License\n" + MIT_TEXT),
-    ("MIT", "MIT License\n" + MIT_TEXT),
+#: Full texts, one file each, named by SPDX identifier and, after "~", the wording.
+TEXT_FOLDER = Path(__file__).with_name("licence_texts")
+
+#: Titles that often stand above a text which does not begin with one.
+TITLES = {
+    "MIT": ["The MIT License", "MIT License", "The MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", "BSD License"],
+    "Unlicense": ["The Unlicense"],
+    "Zlib": ["zlib License", "The zlib License"],
+}
+
+#: The usual one-line notices, by SPDX identifier.
+NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
-    ("MIT", "SPDX-License-Identifier: MIT"),
-    ("ISC", ISC_TEXT),
-    ("ISC", "ISC License\n" + ISC_TEXT),
-    ("ISC", "SPDX-License-Identifier: ISC"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "SPDX-License-Identifier: GPL-3.0-only"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "SPDX-License-Identifier: CC-BY-NC-4.0"),
 ]
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """The full texts that ship with the library, by SPDX identifier."""
+    files = sorted(TEXT_FOLDER.glob("*.txt"))
+    return [("MIT", MIT_TEXT), ("ISC", ISC_TEXT), *((file.stem.split("~")[0], file.read_text("utf-8")) for file in files)]
+
+
+def known_licences() -> list[tuple[str, str]]:
+    """Full texts in their usual forms, and one-line notices, by SPDX identifier.
+
+    A text may have a title, lack what follows its terms, have its items
+    numbered or not, and stand on one line.
+    """
+    known = list(NOTICES)
+    for licence, text in full_texts():
+        forms = [text]
+        if terms := re.match(r"(?s)(.*)\n *END OF TERMS AND CONDITIONS|(.*)\nADDENDUM: How to use", text):
+            forms += [terms[0].removesuffix("ADDENDUM: How to use"), terms[1] or terms[2]]
+        if licence.startswith("BSD"):
+            forms.append(re.sub(r"(?m)^[ *]*[0-9]\.", "", text))
+        forms += [f"{title}\n{form}" for title in TITLES.get(licence, []) for form in forms]
+        known += [(licence, form) for form in forms] + [(licence, " ".join(form.split())) for form in forms]
+        suffixes = ["", "-only", "-or-later"] if "GPL" in licence or "GFDL" in licence else [""]
+        known += [(licence, f"SPDX-License-Identifier: {licence}{suffix}") for suffix in suffixes]
+    return known
+
+
 #: Words after "copyright" in running licence text, where a wrapped line can begin with it.
 _NO_HOLDER = (r"(?:and|are|as|disclaimer|doctrines|for|holders?|if|in|interests?|is|laws?|licen[cs]es?|notices?|of|on|or|owners?|ownership|"
               r"permission|protection|resulting|statements?|to|treaty|treaties|the (?:library|program|software|work))\b")
@@ -88,7 +121,7 @@ def known_digests(spark: SparkSession, licences: list[tuple[str, str]] | None =
 
     Texts without words are left out, so no document without words matches.
     """
-    texts = spark.createDataFrame(KNOWN_LICENCES if licences is None else licences, "licence string, text string")
+    texts = spark.createDataFrame(known_licences() if licences is None else licences, "licence string, text string")
     return (texts.select("licence", canonical_digest(F.col("text")).alias("digest")).filter(F.col("digest") != canonical_digest(F.lit("")))
             .groupBy("digest").agg(F.min("licence").alias("licence")))
 
