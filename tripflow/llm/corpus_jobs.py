@@ -13,7 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, licences, mixing, near_duplicates, personal_data, quality, repeated_bytes, repeated_phrases, token_counts, top_k
+from . import (bpe, filter_audit, fingerprints, licences, mixing, near_duplicates, personal_data, quality, repeated_bytes, repeated_phrases,
+               token_counts, top_k, whitening)
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -93,3 +94,19 @@ def documents_without_repeated_bytes(spark: SparkSession, tables_dir: str) -> Da
     """What is left of every document without 100-byte strings seen earlier."""
     left = repeated_bytes.drop_repeated_bytes(documents(spark, tables_dir))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_order_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each order of five text filters removes at each step, per source."""
+    return filter_audit.audit(filter_audit.failure_masks(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet")))
+
+
+def documents_with_similar_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints differ in four bits or fewer; fingerprints as hexadecimal digits."""
+    found = fingerprints.similar_fingerprints(documents(spark, tables_dir))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings along their 32 widest principal components, each scaled to variance 1."""
+    return whitening.whiten(spark.read.parquet(f"{tables_dir}/embeddings.parquet")).withColumn("deviation", F.col("deviation").cast("long"))
