@@ -17,13 +17,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from functools import reduce
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .blocks import text_blocks
@@ -102,10 +101,11 @@ def _cell_blocks(classes: DataFrame, most_bits: int) -> DataFrame:
                       for k, mask in enumerate(_grid_masks(most_bits))))
     members = (classes.select("fingerprint", segment_counts(F.col("fingerprint")).alias("counts"))
                .select("fingerprint", F.explode(cells).alias("at")).select("fingerprint", "at.grid", "at.cell"))
-    shared = written(members.groupBy("grid", "cell").agg(F.count("*").alias("size")).filter("size > 1"), "cells")
+    # A fingerprint is in one cell of each grid, so no cell holds more than one in 70 of these rows.
+    size = F.count("*").over(Window.partitionBy("grid", "cell"))
     parts = F.ceil(F.col("size") / CELL_BLOCK)
     own = F.pmod(F.xxhash64("fingerprint"), parts)
-    return (members.join(shared, ["grid", "cell"])
+    return (members.withColumn("size", size).filter("size > 1")
             .select("fingerprint", "grid", "cell", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("other"))
             .select(F.xxhash64("grid", "cell", F.least("own", "other"), F.greatest("own", "other")).alias("block"), "fingerprint"))
 
