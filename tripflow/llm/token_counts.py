@@ -1,8 +1,8 @@
 """Count the tokens of every document under a unigram vocabulary.
 
 A text's words are segmented one by one into the pieces whose log
-probabilities have the largest sum.  The distinct words of a block of
-documents share a trie: the best segmentation of a prefix is computed once,
+probabilities have the largest sum.  The distinct words of all documents that a
+task reads share a trie: the best segmentation of a prefix is computed once,
 when its node is made, and serves every word that starts with it.  The node
 where a word ends holds the word's token count.
 """
@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from .blocks import text_blocks
 
 WORD_START = "▁"
+#: A task starts a new trie when its trie has more nodes, about 200 bytes each.
+MOST_NODES = 1_500_000
 
 
 def zipf_pieces(model_file: str) -> dict[str, float]:
@@ -51,6 +53,9 @@ class WordTrie:
         self._scores = [0.0]
         self._tokens = [0]
 
+    def __len__(self) -> int:
+        return len(self._scores)
+
     def insert(self, word: str) -> int:
         """Add a word and return its token count."""
         node, path = 0, [0]
@@ -77,6 +82,17 @@ class WordTrie:
         self._tokens.append(tokens)
 
 
+class WordTokens(dict):
+    """Token counts by word; words that are new go through a trie."""
+
+    def __init__(self, pieces: dict[str, float]) -> None:
+        self.trie = WordTrie(pieces)
+
+    def __missing__(self, word: str) -> int:
+        found = self[word] = self.trie.insert(WORD_START + word)
+        return found
+
+
 def token_counts(docs: DataFrame, pieces: dict[str, float], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, ``n_words`` and ``n_tokens``.
 
@@ -87,14 +103,15 @@ def token_counts(docs: DataFrame, pieces: dict[str, float], id_col: str = "doc_i
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = WordTokens(pieces)
         for batch in batches:
             for block in text_blocks(batch.column(1)):
+                if len(tokens.trie) > MOST_NODES:
+                    tokens = WordTokens(pieces)
                 texts = [text.split() if text else [] for text in batch.column(1).slice(block.first, len(block)).to_pylist()]
-                trie = WordTrie(pieces)
-                tokens = {word: trie.insert(WORD_START + word) for word in set().union(*texts)}
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first, len(block)), pa.array(map(len, texts), pa.int64()),
-                     pa.array((sum(map(tokens.__getitem__, words)) for words in texts), pa.int64())],
+                     pa.array([sum(map(tokens.__getitem__, words)) for words in texts], pa.int64())],
                     [id_col, "n_words", "n_tokens"])
 
     return docs.select(id_col, text_col).mapInArrow(count, f"`{id_col}` {id_type}, n_words long, n_tokens long")
