@@ -11,7 +11,7 @@ These separators are single bytes in UTF-8, so words can be found in bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -110,6 +110,14 @@ class Words:
         return RangeHash(self.hashes)
 
 
+def free_name(taken: Iterable[str], wanted: str) -> str:
+    """``wanted``, with underscores added until no column has that name, whatever its case."""
+    taken = {name.lower() for name in taken}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
+
+
 def text_blocks(column: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
     """Cut a string column into blocks of about ``max_bytes``; nulls become empty texts.
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.joins import broadcast_if_small
+from .blocks import free_name
 
 #: More sources than this are joined with a shuffle instead of a broadcast.
 MAX_BROADCAST_SOURCES = 10_000
@@ -53,7 +54,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, epochs: float = 1.0, seed:
     """Repeat every document by its drawn count and shuffle the result globally.
 
     ``weights`` has one row per source with ``source``, ``chars`` and
-    ``weight``.  Returns the columns of ``docs`` and ``copy``, from 1.  A source
+    ``weight``.  Returns the columns of ``docs`` and ``copy``, from 1 (``copy_``
+    where ``docs`` has a column of that name).  A source
     without a row in ``weights`` is left out.  Documents with equal ids draw
     the same count.  Copies are dealt to partitions, and ordered within them,
     by a hash of id, copy and seed, so no source or group of copies stays together.
@@ -61,11 +63,12 @@ def mix_sources(docs: DataFrame, weights: DataFrame, epochs: float = 1.0, seed:
     rates = repetition_rates(weights.checkpoint(), epochs).select(F.col("source").alias("_mix_source"), F.col("cdf").alias("_mix_cdf"))
     rates = broadcast_if_small(rates, MAX_BROADCAST_SOURCES)
     quantile = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 11)) / F.lit(float(1 << 53))
+    copy = free_name(docs.columns, "copy")
     count = F.size(F.filter("_mix_cdf", lambda c: c <= quantile))
-    deal = F.xxhash64(F.lit(seed), F.col(id_col), F.col("copy"), F.lit("deal"))
-    place = F.xxhash64(F.lit(seed), F.col(id_col), F.col("copy"), F.lit("place"))
-    return (docs.drop("copy").join(rates, F.col(source_col).eqNullSafe(F.col("_mix_source")))
+    deal = F.xxhash64(F.lit(seed), F.col(id_col), F.col(copy), F.lit("deal"))
+    place = F.xxhash64(F.lit(seed), F.col(id_col), F.col(copy), F.lit("place"))
+    return (docs.join(rates, F.col(source_col).eqNullSafe(F.col("_mix_source")))
             .withColumn("_mix_count", count).filter(F.col("_mix_count") > 0)
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_mix_count"))))
+            .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col("_mix_count"))))
             .drop("_mix_source", "_mix_cdf", "_mix_count")
             .repartition(deal).sortWithinPartitions(place))
