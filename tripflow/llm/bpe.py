@@ -19,20 +19,24 @@ and is an arc from the state at its start.  Decoding emits the arcs' labels.
 from __future__ import annotations
 
 import json
-import unicodedata
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import ArrayType, IntegerType, StringType
+from tokenizers import Tokenizer
 
-from .blocks import text_blocks
+from .blocks import free_name, text_blocks
 
 _INFORMATION_SEPARATORS = regex.compile("[\x1c-\x1f]")
 _WHITE_SPACE = regex.compile(r"[\t-\r \x85\xa0  -     　]+")
 _CACHED_PIECES = 300_000
+# All characters below are composed, and every version of Unicode agrees on what they are.
+_FIRST_UNSETTLED = "\u0250"
 
 
 def byte_alphabet() -> list[str]:
@@ -130,7 +134,9 @@ class WordTokenizer:
 
     ``path`` is a tokenizer file of the tokenizers library with a byte-level
     alphabet, a split pattern and NFC, white-space and lower-case normalising.
-    Strings of special tokens in a text become those tokens.
+    Strings of special tokens in a text become those tokens.  The library itself
+    normalises and splits words with characters beyond extended Latin, since what
+    counts as a letter there depends on its version of Unicode.
     """
 
     def __init__(self, path: str) -> None:
@@ -139,7 +145,10 @@ class WordTokenizer:
         model = config["model"]
         self.automaton = MergeAutomaton(model["vocab"], [tuple(m) for m in model["merges"]], model["end_of_word_suffix"] or "")
         self.special = {token["content"]: token["id"] for token in config["added_tokens"]}
-        self.labels = {i: token for token, i in (model["vocab"] | self.special).items()}
+        labels = {i: token for token, i in (model["vocab"] | self.special).items()}
+        self._labels = pa.array([labels.get(i, "") for i in range(max(labels) + 1)], pa.string())
+        library = Tokenizer.from_file(path)
+        self._normalise, self._presplit = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
         self._special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         splits = [step["pattern"]["Regex"] for step in config["pre_tokenizer"]["pretokenizers"] if step["type"] == "Split"]
         self._split = regex.compile(splits[0])
@@ -154,16 +163,18 @@ class WordTokenizer:
             if len(self._pieces) >= _CACHED_PIECES:
                 self._pieces.clear()
                 self._words.clear()
-            words = self._split.findall(piece)
+            if max(piece) < _FIRST_UNSETTLED:
+                words = [w if w.isascii() and w.isalpha() else "".join(map(self._alphabet.__getitem__, w.encode())) for w in self._split.findall(piece.lower())]
+            else:
+                words = [word for word, _ in self._presplit(self._normalise(piece))]
             found = self._word(words[0]) if len(words) == 1 else tuple(chain.from_iterable(map(self._word, words)))
             self._pieces[piece] = found
         return found
 
-    def _word(self, word: str) -> tuple[int, ...]:
-        found = self._words.get(word)
+    def _word(self, symbols: str) -> tuple[int, ...]:
+        found = self._words.get(symbols)
         if found is None:
-            symbols = word if word.isascii() and word.isalpha() else "".join(map(self._alphabet.__getitem__, word.encode()))
-            found = self._words[word] = self.automaton.encode_word(symbols)
+            found = self._words[symbols] = self.automaton.encode_word(symbols)
         return found
 
     def encode(self, text: str) -> list[int]:
@@ -172,33 +183,41 @@ class WordTokenizer:
             if part in self.special:
                 ids.append(self.special[part])
                 continue
-            part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            pieces = _WHITE_SPACE.split(part) if _INFORMATION_SEPARATORS.search(part) else part.split()
+            pieces = filter(None, _WHITE_SPACE.split(part)) if _INFORMATION_SEPARATORS.search(part) else part.split()
             ids.extend(chain.from_iterable(map(self._piece, pieces)))
         return ids
 
-    def decode(self, ids: Iterable[int]) -> str:
-        return " ".join(map(self.labels.__getitem__, ids))
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The labels of each list of ids, joined by spaces; a null list gives an empty text."""
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0))
+        labels = pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), self._labels.take(ids.flatten()))
+        return pc.binary_join(labels, " ")
 
 
-def encode(docs: DataFrame, tokenizer_file: str, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
+def encode(docs: DataFrame, tokenizer_file: str, text_col: str = "text", ids_col: str = "token_ids", decoded_col: str | None = None) -> DataFrame:
     """Replace the text column by ``ids_col``, an array of token ids.
 
-    All other columns stay as they are.  Null and empty texts give an empty
-    array.  The tokenizer file must be readable at this path on every executor.
+    With ``decoded_col``, the decoding of the ids is added too (see :func:`decode`).
+    All other columns stay as they are; where one has the name of a new column, the
+    new one's name gets an underscore.  Null and empty texts give an empty array.
+    The tokenizer file must be readable at this path on every executor.
     """
-    others = [c for c in docs.columns if c not in (text_col, ids_col)]
+    others = [c for c in docs.columns if c != text_col]
+    ids_col = free_name(others, ids_col)
+    added = [ids_col] if decoded_col is None else [ids_col, free_name([*others, ids_col], decoded_col)]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer(tokenizer_file)
         for batch in batches:
-            texts = batch.column(0)
-            for block in text_blocks(texts):
+            for block in text_blocks(batch.column(0)):
                 part = batch.slice(block.first, len(block))
-                ids = [tokenizer.encode(text) if text else [] for text in part.column(0).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns[1:], pa.array(ids, pa.list_(pa.int32()))], [*others, ids_col])
+                ids = pa.array([tokenizer.encode(text) if text else [] for text in part.column(0).to_pylist()], pa.list_(pa.int32()))
+                found = [ids] if decoded_col is None else [ids, tokenizer.decode(ids)]
+                yield pa.RecordBatch.from_arrays([*part.columns[1:], *found], [*others, *added])
 
-    schema = docs.select(*others).schema.add(ids_col, ArrayType(IntegerType()))
+    schema = docs.select(*others).schema
+    for name, kind in zip(added, (ArrayType(IntegerType()), StringType())):
+        schema = schema.add(name, kind)
     return docs.select(text_col, *others).mapInArrow(run, schema)
 
 
@@ -207,16 +226,17 @@ def decode(tokens: DataFrame, tokenizer_file: str, ids_col: str = "token_ids", t
 
     This is the plain decoding of a vocabulary without a decoder: word-end
     marks and the byte alphabet stay visible.  A null array gives an empty text.
+    Where another column is named ``text_col``, the new one's name gets an underscore.
     """
-    others = [c for c in tokens.columns if c not in (text_col, ids_col)]
+    others = [c for c in tokens.columns if c != ids_col]
+    text_col = free_name(others, text_col)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer(tokenizer_file)
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
-                texts = [tokenizer.decode(ids or ()) for ids in part.column(0).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns[1:], pa.array(texts, pa.string())], [*others, text_col])
+                yield pa.RecordBatch.from_arrays([*part.columns[1:], tokenizer.decode(part.column(0))], [*others, text_col])
 
-    schema = tokens.select(*others).schema.add(text_col, "string")
+    schema = tokens.select(*others).schema.add(text_col, StringType())
     return tokens.select(ids_col, *others).mapInArrow(run, schema)

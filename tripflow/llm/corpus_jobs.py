@@ -35,11 +35,10 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token ids of every document and their decoding, as counts and digests."""
-    file = vocabulary_file(WORD_TOKENIZER)
     ids = F.col("token_ids")
-    encoded = (bpe.encode(documents(spark, tables_dir).select("doc_id", "text"), file)
-               .withColumn("n_tokens", F.size(ids).cast("long")).withColumn("ids_sha256", F.sha2(F.array_join(ids, " "), 256)))
-    return bpe.decode(encoded, file).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+    encoded = bpe.encode(documents(spark, tables_dir).select("doc_id", "text"), vocabulary_file(WORD_TOKENIZER), decoded_col="decoded")
+    return encoded.select("doc_id", F.size(ids).cast("long").alias("n_tokens"), F.sha2(F.array_join(ids, " "), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
