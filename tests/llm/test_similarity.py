@@ -108,6 +108,7 @@ def test_nearest_vectors(spark, monkeypatch):
     rows = [(i, [rng.gauss(i % 7, 1) for _ in range(6)]) for i in range(400)]
     rows += [(i, [1.5, -2.0, 0.25, 0.0, 3.0, 1.0]) for i in range(400, 420)]
     rows += [(450, None), (500, [None] * 6), (550, [float("nan")] + [1.0] * 5), (600, [float("inf")] * 6), (650, []), (700, [1.0, 2.0]), (701, [2.0, 1.0])]
+    rows += [(750, [1e5] * 6), (751, [3e8, -3e8, 1.0, 0.0, 0.0, 3e8])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>").withColumn("score", F.lit("mine"))
     rows = [(r.vec_id, r.embedding) for r in vectors.collect()]
     for block in (8192, 64):

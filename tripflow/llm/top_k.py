@@ -19,18 +19,21 @@ from pyspark.sql import functions as F
 
 PIVOTS = 32
 CANDIDATES_PER_BLOCK, QUERIES_PER_BLOCK = 8192, 2048
-#: Components beyond this could overflow 64-bit scores.
-MAX_COMPONENT = 1 << 24
 
 
 def whole_vectors(vectors: DataFrame, is_query: Column, scale: int, id_col: str, vector_col: str) -> DataFrame:
     """Vectors with each component x turned into floor(scale * x), and whether they are queries.
 
-    Null and empty vectors, and those with a null, non-finite or huge
-    component, are left out.
+    Null and empty vectors, and those with a null or non-finite component, are
+    left out.  A component too large for a long is an error.
     """
-    values = F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale))
-    usable = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double") * scale) <= MAX_COMPONENT))
+    def whole(x: Column) -> Column:
+        scaled = F.floor(x.cast("double") * scale)
+        fits = F.abs(x.cast("double") * scale) < float(1 << 63)
+        return F.when(fits, scaled).otherwise(F.raise_error(F.lit("a vector component is too large for a long")).cast("long"))
+
+    values = F.transform(vector_col, whole)
+    usable = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return (vectors.filter(usable & (F.size(vector_col) > 0))
             .select(F.col(id_col).cast("long").alias("id"), F.size(vector_col).alias("n"), values.alias("vector"),
                     F.coalesce(is_query, F.lit(False)).alias("is_query")))
@@ -41,11 +44,15 @@ def _matrix(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(dtype).reshape(len(column), -1)
 
 
+def _extremes(matrix: np.ndarray) -> tuple[int, int]:
+    return int(matrix.min()), int(matrix.max())
+
+
 def _search(query: np.ndarray, query_bounds: np.ndarray, own: int, ids: np.ndarray, vectors: np.ndarray, norms: np.ndarray,
             distances: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``k`` best candidates of one query: positions and scores, ties to the smaller id."""
     nearest = np.abs(distances - query_bounds).max(axis=1)
-    own_norm = query @ query
+    own_norm = (query.astype(float) ** 2).sum()
     # The margin outweighs any rounding of the distances.
     bounds = (own_norm + norms - nearest ** 2) / 2 + 1 + 1e-12 * (own_norm + norms)
     bounds[ids == own] = -np.inf
@@ -74,7 +81,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256, id
 
     Columns ``query_id``, ``rank`` from 1, the id and ``score``; ties go to the
     smaller id.  Components are compared as whole numbers, floor(scale * x), so
-    scores are exact.  Vectors of another length than the query's are no
+    scores are exact; one that does not fit a long is an error.  Vectors of another length than the query's are no
     candidates, nor are rows with the query's own id.  Queries and candidates
     meet in blocks of bounded size, and each pair of blocks returns at most
     ``k`` rows per query.
@@ -102,10 +109,13 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256, id
         found = []
         if len(queries) and len(candidates):
             ids, rows, distances = np.asarray(candidates["id"]), _matrix(candidates["vector"], np.int64), _matrix(candidates["distances"], float)
-            norms = (rows * rows).sum(axis=1)
-            for own, query, near in zip(queries["id"].to_pylist(), _matrix(queries["vector"], np.int64), _matrix(queries["distances"], float)):
+            norms = (rows.astype(float) ** 2).sum(axis=1)
+            wanted = _matrix(queries["vector"], np.int64)
+            if rows.shape[1] * max(map(abs, _extremes(rows))) * max(map(abs, _extremes(wanted))) >= 1 << 63:
+                rows, wanted = rows.astype(object), wanted.astype(object)  # exact at any size, but slow
+            for own, query, near in zip(queries["id"].to_pylist(), wanted, _matrix(queries["distances"], float)):
                 best, scores = _search(query, near, own, ids, rows, norms, distances, k)
-                found.append((np.full(len(best), own), ids[best], scores))
+                found.append((np.full(len(best), own), ids[best], scores.astype(np.int64)))
         columns = [np.concatenate(parts) if parts else np.zeros(0, np.int64) for parts in (zip(*found) if found else [(), (), ()])]
         return pa.table(dict(zip(["query_id", "id", "score"], columns)))
 
