@@ -220,19 +220,56 @@ def test_schema_discovery_and_union_by_name(spark, scratch):
                      "yellow/b1/yellow_tripdata_2019-01.csv.gz": (18, 1)}
 
 
-def test_month_types_widen_but_never_narrow(spark, scratch):
+def test_months_may_change_types(spark, scratch):
+    table = f"{scratch}/wh/yellow"
+    lines = {"2019-01": yellow_line("2019-01-05 10:00:00"), "2019-02": yellow_line("2019-02-05 10:00:00", "12", "1.5"),
+             "2019-03": yellow_line("2019-03-05 10:00:00", "n/a", "2.0"), "2019-04": yellow_line("2019-04-05 10:00:00", "", ""),
+             "2019-05": yellow_line("2019-05-05 10:00:00", "9", "9007199254740993")}
+    seen = {}
+    for month, line in lines.items():
+        write(scratch, f"yellow/b1/yellow_tripdata_{month}.csv.gz", [YELLOW_HEADER, line])
+        listed = ml.yellow_month_load(spark, scratch, table, month)
+        assert listed.dtypes[3:] == list(ml.MONTH_ROWS.items())
+        seen[month] = listed.first()[5:]
+    assert seen == {"2019-01": (1, 74, 10.5), "2019-02": (None, 74, 12.0), "2019-03": (2, 74, None),
+                    "2019-04": (None, 74, None), "2019-05": (9007199254740993, 74, 9.0)}
+    whole = ml.read_month_table(spark, table).orderBy("source_month")
+    # Text holds all months: a long integer and fractions, amounts and 'n/a'.
+    assert [r.passenger_count for r in whole.collect()] == ["1", "1.5", "2.0", None, "9007199254740993"]
+    assert [r.total_amount for r in whole.collect()] == ["10.5", "12", "n/a", None, "9"]
+    assert dict(whole.dtypes)["tpep_pickup_datetime"] == "timestamp_ntz"
+
+
+def test_record_of_loads(spark, scratch):
+    table = f"{scratch}/wh/yellow"
+    write(scratch, "yellow/b1/yellow_tripdata_2019-01.csv.gz",
+          [YELLOW_HEADER, yellow_line("2019-01-05 10:00:00"), '1,"open,2', yellow_line("2019-01-06 10:00:00")])
+    write(scratch, "yellow/b2/yellow_tripdata_2019-01.csv.gz", [YELLOW_HEADER])
+    got = {r.source_file: r.row_count for r in ml.month_load_metrics(spark, scratch, table, "2019-01").collect()}
+    assert got == {"yellow/b1/yellow_tripdata_2019-01.csv.gz": 3, "yellow/b2/yellow_tripdata_2019-01.csv.gz": 0}
+    rows = ml.month_rows(spark, table, "2019-01").orderBy("index").collect()
+    assert [(r["index"], r.PULocationID) for r in rows] == [(0, 74), (1, None), (2, 74)]
+    assert [r.line_no for r in ls.yellow_unparsable_lines(spark, scratch).collect()] == [3]
+    assert {(r.source_file[7:9], r.unparsable_lines) for r in ml.last_loads(spark, table).where("status = 'loaded'").collect()} == {("b1", 1), ("b2", 0)}
+    write(scratch, "yellow/b1/yellow_tripdata_2019-02.csv.gz", [YELLOW_HEADER])
+    summary = {r.source_month: tuple(r)[1:] for r in ml.monthly_trip_summary(spark, scratch).collect()}
+    assert summary == {"2019-01": (2, 3, 21.0), "2019-02": (1, 0, None)}
+
+
+def test_interrupted_load_is_noticed_and_repaired(spark, scratch, monkeypatch):
     import pytest
+
     table = f"{scratch}/wh/yellow"
     write(scratch, "yellow/b1/yellow_tripdata_2019-01.csv.gz", [YELLOW_HEADER, yellow_line("2019-01-05 10:00:00")])
-    write(scratch, "yellow/b1/yellow_tripdata_2019-02.csv.gz", [YELLOW_HEADER, yellow_line("2019-02-05 10:00:00", "12")])
-    ml.load_month(spark, scratch, table, "2019-01")
-    ml.load_month(spark, scratch, table, "2019-02")
-    rows = spark.read.parquet(table).select("source_month", "total_amount").collect()
-    assert sorted((r.source_month, r.total_amount) for r in rows) == [("2019-01", 10.5), ("2019-02", 12.0)]
-    write(scratch, "yellow/b1/yellow_tripdata_2019-03.csv.gz",
-          [YELLOW_HEADER, yellow_line("2019-03-05 10:00:00", passengers="1.5")])
-    with pytest.raises(ValueError):
-        ml.load_month(spark, scratch, table, "2019-03")
+    monkeypatch.setattr(ml, "yellow_rows", lambda texts, types: texts.missing_column)
+    with pytest.raises(Exception):
+        ml.load_month(spark, scratch, table, "2019-01")
+    monkeypatch.undo()
+    assert ml.held_months(spark, table).count() == 0
+    with pytest.raises(RuntimeError, match="2019-01"):
+        ml.read_month_table(spark, table)
+    assert ml.load_month(spark, scratch, table, "2019-01").rows_written == 1
+    assert ml.read_month_table(spark, table).count() == 1
 
 
 def test_names_relative_to_a_root_with_odd_characters(spark, scratch):

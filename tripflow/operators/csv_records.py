@@ -75,26 +75,43 @@ def missing(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
     return text.isNull() | (text == "") | text.isin(list(tokens))
 
 
-def kind_flags(text: Column) -> list[Column]:
-    """Aggregates telling whether all non-missing texts are ints, decimals, datetimes."""
-    present = ~missing(text)
-    return [F.bool_or(present),
-            F.bool_and(~present | (text.rlike(INTEGER_TEXT) & text.try_cast("bigint").isNotNull())),
-            F.bool_and(~present | text.rlike(DECIMAL_TEXT)),
-            F.bool_and(~present | text.rlike(DATETIME_TEXT))]
-
-
-def type_of(any_value, all_int, all_dec, all_ts, timestamps: bool, empty: str | None = "string") -> str | None:
-    """Detected type name from the kind flags of one column (``empty`` when it has no value)."""
-    if not any_value:
+# What a text can be read as.  Texts combine with a bitwise AND: what is left fits them all.
+LONG, NUMBER, DATETIME, NARROW = 1, 2, 4, 8
+ANYTHING = LONG | NUMBER | DATETIME | NARROW
+
+
+def type_mask(text: Column) -> Column:
+    """The types a text fits; NULL when it is missing.
+
+    ``NARROW`` is left out for integers that a double might not hold exactly.
+    """
+    whole = text.rlike(INTEGER_TEXT)
+    narrow = F.when(~whole | (F.length(text) <= 15), NARROW).otherwise(0)
+    fits = (F.when(whole & text.try_cast("bigint").isNotNull(), narrow + LONG + NUMBER)
+            .when(text.rlike(DECIMAL_TEXT), narrow + NUMBER)
+            .when(text.rlike(DATETIME_TEXT), DATETIME + NARROW).otherwise(0))
+    return F.when(~missing(text), fits)
+
+
+def detected_type(mask: int | None, timestamps: bool = False, empty: str = "string") -> str:
+    """The type of a column whose texts combine to ``mask`` (None or ``ANYTHING``: it has no value)."""
+    if mask is None or mask == ANYTHING:
         return empty
-    if all_int:
+    if mask & LONG:
         return "bigint"
-    if all_dec:
+    if mask & NUMBER:
         return "double"
-    if timestamps and all_ts:
-        return "timestamp"
-    return "string"
+    return "timestamp" if timestamps and mask & DATETIME else "string"
+
+
+def common_type(mask: int) -> str:
+    """The type that holds, without loss, all columns whose masks combine to ``mask``.
+
+    Like :func:`detected_type`, but integers too long for a double stay text
+    where other values have a fraction.
+    """
+    exact = mask & LONG or mask & NARROW
+    return detected_type(mask, timestamps=True) if exact else "string"
 
 
 def named_texts(recs: DataFrame, lines: DataFrame, names: Sequence[str],
@@ -117,21 +134,12 @@ def named_texts(recs: DataFrame, lines: DataFrame, names: Sequence[str],
     return joined.select(*keep, *[present(i).alias(n) for i, n in enumerate(names)])
 
 
-def infer_types(texts: DataFrame, names: Sequence[str], timestamps: bool = False,
-                empty: str | None = "string") -> dict[str, str | None]:
-    """Detected type per column over :func:`named_texts` output.
-
-    Columns are unpivoted to (name, text) and reduced per name by a partial
-    aggregate; the result has one small row per column.  A column without
-    any value gets ``empty``.
-    """
-    cells = texts.select(F.explode(F.array(*[
-        F.struct(F.lit(n).alias("name"), F.col(n).alias("text")) for n in names])).alias("c"))
-    flags = kind_flags(F.col("c.text"))
-    rows = (cells.groupBy(F.col("c.name").alias("name"))
-            .agg(*[f.alias(f"f{j}") for j, f in enumerate(flags)]).collect())
-    found = {r.name: type_of(r.f0, r.f1, r.f2, r.f3, timestamps=timestamps, empty=empty) for r in rows}
-    return {n: found.get(n, empty) for n in names}
+def type_masks(texts: DataFrame, names: Sequence[str]) -> dict[str, int | None]:
+    """Types that all values of each column fit (None: no value), in one aggregate over :func:`named_texts`."""
+    if not names:
+        return {}
+    masks = texts.select(F.transform(F.array(*names), type_mask).alias("masks"))
+    return dict(zip(names, masks.agg(*[F.bit_and(F.get("masks", F.lit(i))).alias(f"m{i}") for i in range(len(names))]).first()))
 
 
 def typed(text: Column, type_name: str) -> Column:
@@ -155,23 +163,18 @@ def typed_columns(types: dict[str, str], timestamp_columns: Sequence[str] = ())
 def schema_discovery(lines: DataFrame) -> DataFrame:
     """Per file and header position: column name and detected type.
 
-    Fields are exploded with their position and reduced per (file,
-    position) by a partial aggregate, so the shuffle carries one row per
-    task and column, not per value.
+    A line becomes one array of type masks, which a partial aggregate combines
+    by position, so the shuffle carries one row per task and file.
     """
     recs, _bad = records(lines)
     hdr = headers(lines)
-    cells = (recs.join(broadcast_if_small(hdr.select("source_file", F.size("header").alias("_width"))),
-                       "source_file")
-             .select("source_file", "_width", F.posexplode("tokens").alias("position", "token"))
-             .where(F.col("position") < F.col("_width"))
-             .select("source_file", "position", csv.unquote(F.col("token")).alias("text")))
-    present, all_int, all_dec, all_ts = kind_flags(F.col("text"))
-    flags = (cells.groupBy("source_file", "position")
-             .agg(present.alias("p"), all_int.alias("i"), all_dec.alias("d"), all_ts.alias("t")))
-    names = hdr.select("source_file", F.posexplode("header").alias("position", "column_name"))
-    detected = (F.when(~F.coalesce(F.col("p"), F.lit(False)), "string")
-                .when(F.col("i"), "bigint").when(F.col("d"), "double")
-                .when(F.col("t"), "timestamp").otherwise("string"))
-    return (names.join(flags, ["source_file", "position"], "left")
+    width = hdr.agg(F.max(F.size("header"))).first()[0] or 0
+    masks = (recs.select("source_file", F.transform("tokens", lambda t: type_mask(csv.unquote(t))).alias("masks"))
+             .groupBy("source_file").agg(F.array(*[F.bit_and(F.get("masks", F.lit(i))) for i in range(width)]).alias("masks")))
+    mask = F.get("masks", F.col("position"))
+    detected = (F.when(mask.isNull(), "string").when(mask.bitwiseAND(F.lit(LONG)) > 0, "bigint")
+                .when(mask.bitwiseAND(F.lit(NUMBER)) > 0, "double")
+                .when(mask.bitwiseAND(F.lit(DATETIME)) > 0, "timestamp").otherwise("string"))
+    return (hdr.select("source_file", F.posexplode("header").alias("position", "column_name"))
+            .join(masks, "source_file", "left")
             .select("source_file", F.col("position").cast("int"), "column_name", detected.alias("data_type")))

@@ -29,8 +29,6 @@ ZONE_FILE = "zones/taxi_zone_lookup.csv"
 DEFAULT_MONTH = "2019-01"
 ALL_MONTHS = "*"
 YELLOW_NAME = r"yellow_tripdata_([0-9]{4}-[0-9]{2})\.csv\.gz$"
-# Detected types a table column of the key type can take without loss.
-WIDENS_TO = {"double": ("bigint",), "string": ("bigint", "double", "timestamp")}
 # The two timestamp columns the yellow files name.
 YELLOW_TIMESTAMPS = ("tpep_pickup_datetime", "tpep_dropoff_datetime")
 
@@ -155,58 +153,57 @@ def gzip_csv_scan(spark: SparkSession, landing_root: str) -> DataFrame:
 
 def csv_schema_discovery(spark: SparkSession, landing_root: str) -> DataFrame:
     """Column names and detected types (bigint, double, timestamp, string) of every landing file."""
-    lines = read_lines(spark, landing_root, ["*/*.csv", "*/*/*.csv", "*/*/*.csv.gz"]).checkpoint()
+    lines = read_lines(spark, landing_root, ["*/*.csv", "*/*/*.csv", "*/*/*.csv.gz"])
     return rec.schema_discovery(lines)
 
 
-def yellow_scan(spark: SparkSession, landing_root: str, months: Sequence[str] | None = None,
-                columns: Sequence[str] | None = None, known_types: dict[str, str] | None = None,
-                types: dict[str, str] | None = None) -> DataFrame:
-    """Yellow files bound by header, typed by inference, with file, month and row index.
+def yellow_lines(spark: SparkSession, landing_root: str, months: Sequence[str] | None = None) -> DataFrame:
+    """Lines of the yellow files, of all months or of those given."""
+    return read_lines(spark, landing_root, yellow_files("{" + ",".join(months) + "}" if months else "*"))
 
-    Timestamps columns are parsed; other columns are bigint when all values
-    are integers, double when all are decimal numbers, else text.  Empty and
-    ``NA`` fields are NULL.  ``index`` is the 0-based data row position in
-    its file.  ``known_types`` (e.g. an existing table's) types columns that
-    hold no value here or whose values fit it without loss (integers in a
-    double column, anything in a text column); values that do not fit are
-    an error rather than a silent cast.
 
-    ``types`` declares the columns and their types outright (a report that
-    needs only a few columns): no inference pass is made.  Otherwise the
-    lines are checkpointed once, since inference and the typed projection
-    both read them.
+def yellow_texts(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per data line: ``source_file``, ``line_no`` and a text per column, bound by header.
+
+    A line that leaves a quote open cannot be split, so all its texts are NULL.
     """
-    patterns = [yellow_files("{" + ",".join(months) + "}")] if months else [yellow_files()]
-    lines = read_lines(spark, landing_root, patterns)
-    if types is not None:
-        recs, _bad = rec.records(lines)
-        names = list(types)
-        texts = rec.named_texts(recs, lines, names, keep=("source_file", "line_no"))
-    else:
-        lines = lines.checkpoint()
-        recs, _bad = rec.records(lines)
-        names = rec.column_names(rec.headers(lines))
-        if columns is not None:
-            names = [n for n in names if n in columns]
-        texts = rec.named_texts(recs, lines, names, keep=("source_file", "line_no"))
-        types = rec.infer_types(texts, names, empty=None)
-        known = known_types or {}
-        for n, t in list(types.items()):
-            if n in YELLOW_TIMESTAMPS:
-                types[n] = "timestamp"
-            elif t is None:
-                types[n] = known.get(n, "string")
-            elif n in known and known[n] != t:
-                if t not in WIDENS_TO.get(known[n], ()):
-                    raise ValueError(f"column {n} holds {t} values but the table has {known[n]}")
-                types[n] = known[n]
+    data = rec.parsed_lines(lines).withColumn("tokens", F.when(F.col("_ok"), F.col("tokens")))
+    return rec.named_texts(data, lines, names, keep=("source_file", "line_no"))
+
+
+def yellow_rows(texts: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Typed rows with ``source_month`` (from the file name), ``source_file`` and 0-based ``index``."""
     return texts.select(
         F.regexp_extract("source_file", YELLOW_NAME, 1).alias("source_month"),
         "source_file", (F.col("line_no") - 2).alias("index"),
         *rec.typed_columns(types, YELLOW_TIMESTAMPS))
 
 
+def yellow_scan(spark: SparkSession, landing_root: str, months: Sequence[str] | None = None,
+                types: dict[str, str] | None = None) -> DataFrame:
+    """Yellow files bound by header, typed by inference, with file, month and row index.
+
+    Timestamp columns are parsed; other columns are bigint when all values are
+    integers, double when all are decimal numbers, else text.  Empty and ``NA``
+    fields are NULL, and so is every field of a line that cannot be split: such
+    lines stay rows, and :func:`yellow_unparsable_lines` lists them.
+
+    ``types`` declares the columns and their types outright (a report that
+    needs only a few columns): no inference pass is made.
+    """
+    lines = yellow_lines(spark, landing_root, months)
+    texts = yellow_texts(lines, list(types) if types is not None else rec.column_names(rec.headers(lines)))
+    if types is None:
+        masks = rec.type_masks(texts, texts.columns[2:])
+        types = {name: "timestamp" if name in YELLOW_TIMESTAMPS else rec.detected_type(mask) for name, mask in masks.items()}
+    return yellow_rows(texts, types)
+
+
+def yellow_unparsable_lines(spark: SparkSession, landing_root: str, months: Sequence[str] | None = None) -> DataFrame:
+    """Yellow lines that leave a quote open: file, line number and text."""
+    return rec.records(yellow_lines(spark, landing_root, months))[1]
+
+
 def yellow_csv_scan_inferred(spark: SparkSession, landing_root: str,
                              month: str = DEFAULT_MONTH) -> DataFrame:
     """One month's yellow files by header with inferred types and parsed timestamps."""
@@ -221,9 +218,9 @@ def file_row_ordinal(spark: SparkSession, landing_root: str) -> DataFrame:
 
 
 def yellow_file_months(spark: SparkSession, landing_root: str) -> DataFrame:
-    """Every yellow file with the month its name gives."""
+    """Every yellow file with the month its name gives and its size in bytes."""
     files = list_files(spark, landing_root, yellow_files())
-    return (files.select(F.regexp_extract("source_file", YELLOW_NAME, 1).alias("month"), "source_file")
+    return (files.select(F.regexp_extract("source_file", YELLOW_NAME, 1).alias("month"), "source_file", "length")
             .where(F.col("month") != ""))
 
 
@@ -231,5 +228,5 @@ def month_file_select(spark: SparkSession, landing_root: str,
                       months: Sequence[str] = ("2019-01", "2019-02", "2019-03",
                                                "2019-04", "2019-05", "2019-06")) -> DataFrame:
     """The yellow files of the wanted months, matched by file name."""
-    return yellow_file_months(spark, landing_root).where(F.col("month").isin(list(months)))
+    return yellow_file_months(spark, landing_root).where(F.col("month").isin(list(months))).drop("length")
 

@@ -7,7 +7,9 @@ per-split table (row count and first id) gives each split's offset in its
 file by a running sum, and the offset plus the id's distance from the
 split's first id is the line's position.  Only that per-split table is
 shuffled; the lines themselves never are.  File names are also resolved
-once per split in that table, not once per line.
+once per split in that table, not once per line.  The tagged lines are stored
+once, and both the counts and the result come from the stored rows, so numbers
+cannot differ between two reads that split the files in another way.
 """
 
 from __future__ import annotations
@@ -87,7 +89,8 @@ def read_lines(spark: SparkSession, root: str, patterns: Sequence[str] | str) ->
     """Every line of the matching files as ``(source_file, line_no, line)``.
 
     ``line_no`` is 1-based and exact.  Compressed files (e.g. ``.gz``) are
-    decompressed on read.  Patterns without a match are skipped.
+    decompressed once, into the checkpoint folder.  Patterns without a match
+    are skipped.
     """
     globs = _matching(spark, _globs(root, patterns))
     if not globs:
@@ -96,7 +99,7 @@ def read_lines(spark: SparkSession, root: str, patterns: Sequence[str] | str) ->
     tagged = raw.select(F.col("value").alias("line"),
                         F.col("_metadata.file_path").alias("_file"),
                         F.col("_metadata.file_block_start").alias("_block"),
-                        F.monotonically_increasing_id().alias("_rid"))
+                        F.monotonically_increasing_id().alias("_rid")).checkpoint()
     splits = (tagged.groupBy("_file", "_block")
               .agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first")))
     earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
