@@ -47,7 +47,7 @@ def test_float_text_is_plain_decimal(spark):
     from pyspark.sql import types as T
     from tripflow.functions.text import field_text
 
-    df = spark.createDataFrame([(2.93,), (0.0,), (12345678.0,), (0.0005,), (-7.5,), (None,), (1e9,), (-0.00012,)],
+    df = spark.createDataFrame([(2.93,), (0.0,), (12345678.0,), (0.0005,), (-7.5,), (None,), (1e9,), (-0.00012,), (1.5e-12,), (-1e-40,)],
                                "x float")
     got = [r[0] for r in df.select(field_text(F.col("x"), T.FloatType())).collect()]
-    assert got == ["2.93", "0.0", "12345678", "0.0005", "-7.5", None, "1000000000", "-0.00012"]
+    assert got == ["2.93", "0.0", "12345678", "0.0005", "-7.5", None, "1000000000", "-0.00012", "0.0000000000015", "-0." + "0" * 39 + "1"]

@@ -11,9 +11,10 @@ from hypothesis import strategies as st
 from pyspark.sql import types as T
 
 from tripflow.operators import messages as msg
+from tripflow.plans import feed_streams
 from tripflow.schemas import FHV_MESSAGE, MESSAGE_SOURCE
 from tripflow.sources.messages import TopicSource
-from tripflow.streaming import jobs
+from tripflow.streaming import jobs, sinks
 
 # Made-up field texts: printable, and never holding the ", " separator.
 TEXT = st.one_of(st.none(), st.text(alphabet=st.characters(min_codepoint=32, max_codepoint=0x2FF),
@@ -52,7 +53,7 @@ def test_stream_counts_equal_batch_counts(spark, tmp_path_factory, pickups, batc
     source = TopicSource("parquet", feed, {"maxFilesPerTrigger": "1"})
     q = jobs.start_pickup_counts(spark, source, f"{work}/out", f"{work}/ck", available_now=True)
     q.awaitTermination()
-    got = {r.PULocationID: r["count"] for r in spark.read.parquet(f"{work}/out").collect()}
+    got = {r.PULocationID: r["count"] for r in sinks.read_snapshot(spark, f"{work}/out", feed_streams.COUNTS).collect()}
     expected = {}
     for p in pickups:
         expected[p] = expected.get(p, 0) + 1

@@ -93,11 +93,14 @@ def field_text(c: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StringType):
         return c
     if isinstance(data_type, (T.FloatType, T.DoubleType)):
-        # Spark writes very large and very small numbers as 1.0E7; spell
-        # those out as plain decimals instead.
-        size = F.abs(c)
-        plain = F.regexp_replace(F.format_string("%.10f", c), r"\.?0+$", "")
-        return F.when((size >= 1e7) | ((size < 1e-3) & (c != 0)), plain).otherwise(c.cast("string"))
+        # Spark writes very large and very small numbers as 1.0E7 and 1.0E-7;
+        # spell those out as plain decimals instead.
+        size, text = F.abs(c), c.cast("string")
+        large = F.regexp_replace(F.format_string("%.10f", c), r"\.?0+$", "")
+        digits = F.regexp_replace(F.regexp_replace(text, r"E.*|[-.]", ""), "0+$", "")
+        zeros = F.repeat(F.lit("0"), F.regexp_extract(text, r"E-([0-9]+)", 1).try_cast("int") - 1)
+        small = F.concat(F.when(c < 0, "-0.").otherwise("0."), zeros, digits)
+        return F.when(size >= 1e7, large).when((size < 1e-3) & (c != 0), small).otherwise(text)
     return c.cast("string")
 
 

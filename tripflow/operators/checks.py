@@ -109,6 +109,11 @@ def domain_violations(recs: DataFrame, schema: T.StructType, limits: dict[str, i
     return _explode_found(with_values(recs), F.filter(F.array(*found), lambda v: v.isNotNull()))
 
 
+def in_domain(schema: T.StructType, limits: dict[str, int]) -> Column:
+    """Whether all fields of a record fit their declared types and lengths (needs :func:`with_values`)."""
+    return F.forall(F.array(*_domain_found(schema, limits, ())), lambda v: v.isNull())
+
+
 def line_violations(parsed: DataFrame, schema: T.StructType, limits: dict[str, int]) -> DataFrame:
     """Width and domain violations of every parsed line in one projection.
 

@@ -19,23 +19,30 @@ DROPOFF = "lpep_dropoff_datetime"
 CENTS = "decimal(38,2)"
 
 
-#: From this size on, amounts are summed as doubles: their precision leaves no cents.
-LARGE_AMOUNT = 1e13
+#: Amounts below this many units are summed in 64-bit cents: 900 billion of them fit.
+LARGE_AMOUNT = 1e5
+_HIGH = 2.0 ** 64
 
 
 def sum_cents(c: str | Column) -> Column:
-    """Sum in cents of values rounded to cents; NULL when there is none.
+    """Sum in cents of values rounded to cents, as a double; NULL when there is none.
 
-    Each value is rounded through an exact decimal and added as a 64-bit
-    integer, so sums are exact and independent of row order.  Amounts from
-    ``LARGE_AMOUNT`` on are added as doubles.  NaN and infinities count as
-    missing, so one such value cannot spoil a report.
+    All sums are of whole numbers, so they do not depend on row order and do not
+    overflow: small amounts are added as 64-bit integers, large ones as decimals
+    of their multiples of 2**64 and of what is left.  NaN, infinities and sizes
+    from 2**128 on, which no 4-byte float has, count as missing, so one such value
+    cannot spoil a report.
     """
     v = F.col(c).cast("double") if isinstance(c, str) else c.cast("double")
     size = F.abs(v)
-    exact = F.sum(F.when(size < LARGE_AMOUNT, (v.try_cast(CENTS) * 100).try_cast("bigint")))
-    large = F.sum(F.when((size >= LARGE_AMOUNT) & ~F.isnan(v) & (size != float("inf")), v * 100))
-    return F.when(large.isNull(), exact.cast("double")).otherwise(large + F.coalesce(exact, F.lit(0)))
+    small = F.sum(F.when(size < LARGE_AMOUNT, (v.try_cast(CENTS) * 100).try_cast("bigint")))
+    large = (size >= LARGE_AMOUNT) & (size < _HIGH * _HIGH)
+    # Powers of two divide a double exactly, so nothing is lost by the split.
+    multiple = F.rint(v / _HIGH)
+    high = F.sum(F.when(large, multiple.try_cast("decimal(28,0)")))
+    low = F.sum(F.when(large, (v - multiple * _HIGH).try_cast("decimal(28,2)")))
+    total = high.cast("double") * _HIGH * 100 + (low * 100).cast("double")
+    return F.when(high.isNull(), small.cast("double")).otherwise(total + F.coalesce(small, F.lit(0)))
 
 
 def amount(total_cents: str | Column) -> Column:

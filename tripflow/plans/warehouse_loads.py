@@ -141,10 +141,7 @@ def green_trip_bulk_load(spark: SparkSession, landing_root: str, zones: DataFram
 def green_csv_scan_declared(spark: SparkSession, landing_root: str, month: str = "2019-01") -> DataFrame:
     """Green trip files by position in the declared trip types, minus lines with bad values."""
     recs, _bad = _green_records(spark, landing_root, month)
-    bad_lines = checks.domain_violations(recs, TRIP_TABLE, TRIP_TEXT_LIMITS).select(
-        "source_file", "line_no").distinct()
-    return recs.join(bad_lines, ["source_file", "line_no"], "left_anti").select(
-        *checks.declared_values(TRIP_TABLE))
+    return recs.where(checks.in_domain(TRIP_TABLE, TRIP_TEXT_LIMITS)).select(*checks.declared_values(TRIP_TABLE))
 
 
 def create_warehouse_tables(spark: SparkSession, warehouse_dir: str) -> dict[str, bool]:

@@ -1,8 +1,9 @@
 """Warehouse tables kept as Parquet folders, addressed by path.
 
-Writes go through Spark's job commit, so a load's rows become visible all
-at once or not at all.  Parquet has no transactions: check-then-write
-assumes one writer per table at a time.
+Writes go through Spark's job commit: a write that fails leaves no rows, while one
+that succeeds moves its files into the table one after another, so read a table
+between loads.  Parquet has no transactions: check-then-write assumes one writer per
+table at a time.
 """
 
 from __future__ import annotations
@@ -12,8 +13,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql import types as T
 
 
+#: Spark's conditions for a path that does not exist or holds no files.
+NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def read_at(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
-    """The table at ``path``, or None when there is none."""
+    """The table at ``path``, or None when there is none; other errors are raised."""
     reader = spark.read.option("mergeSchema", "true")
     if schema is not None:
         reader = reader.schema(schema)
@@ -21,7 +26,9 @@ def read_at(spark: SparkSession, path: str, schema: T.StructType | None = None)
         df = reader.parquet(path)
         df.schema  # resolves the files now, so a missing table fails here
         return df
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in NO_TABLE:
+            raise
         return None
 
 
