@@ -105,7 +105,7 @@ def read_lines(spark: SparkSession, root: str, patterns: Sequence[str] | str) ->
     earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("_file", "_block", "_first",
                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
-                            relative_path(F.col("_file"), root).alias("source_file"))
+                            relative_path(F.col("_file"), root).alias("source_file")).checkpoint()
     # Splits number at most files + scan partitions, both known from planning
     # alone (the scheduler holds that task list anyway); no data is read here.
     bound = len(raw.inputFiles()) + raw.rdd.getNumPartitions()
