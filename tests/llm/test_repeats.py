@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tripflow.llm import passages, repeated_bytes, repeated_phrases
+from tripflow.llm import blocks, passages, repeated_bytes, repeated_phrases
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -76,6 +76,26 @@ def test_repeats_in_given_documents(spark, sf001):
     check(spark, {r.doc_id: r.text for r in rows})
 
 
+def test_anchors_of_sequences_longer_than_position_numbers(monkeypatch):
+    hashes = np.random.default_rng(3).integers(0, 1 << 40, 5000).astype(np.uint64) << np.uint64(20)
+    starts = np.flatnonzero(np.arange(4950) % 7)
+    whole = blocks.anchors(hashes, starts, 40)
+    assert whole.tolist() == [s + int(np.argmin(hashes[s:s + 40] >> np.uint64(28))) for s in starts]
+    monkeypatch.setattr(blocks, "_POSITION_BITS", 8)
+    parts = blocks.anchors(hashes, starts, 40)
+    assert parts.tolist() == [s + int(np.argmin(hashes[s:s + 40])) for s in starts]
+
+
+def test_windows_shared_on_one_side_of_their_anchor(spark):
+    # Passages of exactly the window's size, one byte or word less, and more, in random surroundings.
+    rng = random.Random(23)
+    word = lambda: "".join(rng.choices("abcdefgh", k=3))
+    shared = [" ".join(word() for _ in range(n)) for n in (24, 25, 26, 34, 35, 36) for _ in range(12)]
+    texts = {i: " ".join([word() for _ in range(rng.randrange(40))] + [shared[i % len(shared)]] + [word() for _ in range(rng.randrange(40))])
+             for i in range(2 * len(shared))}
+    check(spark, texts)
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeated_phrases.drop_repeated_phrases(docs).count() == repeated_bytes.drop_repeated_bytes(docs).count() == 0

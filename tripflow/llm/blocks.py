@@ -23,7 +23,7 @@ BLOCK_BYTES = 2 << 20
 _ODD = 0x9E3779B97F4A7C15
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
-_POSITION_BITS = np.uint64(28)
+_POSITION_BITS = 28
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
@@ -183,15 +183,21 @@ def covered(starts: np.ndarray, size: int, total: int) -> np.ndarray:
 
 
 def anchors(hashes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
-    """The position of the smallest hash in each run of ``width`` hashes from ``starts``.
+    """The position of the smallest hash in each run of ``width`` hashes from ascending ``starts``.
 
     The leftmost wins a tie, so equal runs choose the same position relative to
     their start wherever they occur.
     """
-    keys = (hashes >> _POSITION_BITS << _POSITION_BITS) | np.arange(len(hashes), dtype=np.uint64)
+    if len(hashes) > 1 << _POSITION_BITS:
+        # Positions would run into the hash: go through overlapping parts.
+        part = (1 << _POSITION_BITS) - width
+        groups = np.split(starts, np.searchsorted(starts, np.arange(part, len(hashes), part)))
+        return np.concatenate([anchors(hashes[group[0]:group[-1] + width], group - group[0], width) + group[0] for group in groups if len(group)])
+    bits = np.uint64(_POSITION_BITS)
+    keys = (hashes >> bits << bits) | np.arange(len(hashes), dtype=np.uint64)
     span = 1
     while 2 * span <= width:
         keys = np.minimum(keys[:-span], keys[span:])
         span *= 2
     least = np.minimum(keys[starts], keys[starts + width - span])
-    return (least & ((np.uint64(1) << _POSITION_BITS) - np.uint64(1))).astype(np.int64)
+    return (least & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)

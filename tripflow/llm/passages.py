@@ -4,7 +4,9 @@ All windows of a fixed size are grouped by their anchor, the hash of the
 smallest short gram inside them.  Equal windows have equal anchors, so only
 stretches of text whose anchor occurs twice can hold a repeat.  Neighbouring
 windows with one anchor form a stretch; equal stretches are examined once,
-and one text of each goes to the task that has all others of its anchor.
+and one text of each goes to the task that has all others of its anchor.  A
+stretch that shares neither what lies before its anchor nor what lies after it
+with another has no window in common with any, and is not examined.
 
 Grams that many texts share come last in the choice of anchors.  A window that
 reaches beyond a widespread passage then has an anchor outside it, so texts do
@@ -19,7 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .blocks import Block, RangeHash, anchors, find_words, text_blocks, window_starts
@@ -78,12 +80,18 @@ def _marks(common: np.ndarray) -> np.ndarray:
 
 
 def _stretches(block: Block, unit: Unit, marks: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Text, start, end (in units of the text), anchor and digest of each stretch."""
+    """Text, start, end (in units of the text), anchor, digest and two contexts of each stretch.
+
+    A context is a short hash of the anchor's gram with what lies before or after it.
+    Of any window, at least half of what is not the gram lies on one side, so equal
+    windows share one of the contexts.  A stretch without a window that reaches so
+    far takes its digest instead.
+    """
     hashes, bounds = unit.hashes(block)
     starts = window_starts(bounds, unit.window)
     if not len(starts):
         none = np.zeros(0, np.int64)
-        return none, none, none, none, none
+        return none, none, none, none, none, none, none
     grams = np.arange(bounds[-1] - unit.gram + 1)
     gram_hashes = hashes(grams, grams + unit.gram)
     order = gram_hashes >> np.uint64(1) | marks[gram_hashes & np.uint64(_MARKS - 1)] << np.uint64(63)
@@ -91,8 +99,12 @@ def _stretches(block: Block, unit: Unit, marks: np.ndarray) -> tuple[np.ndarray,
     head = np.flatnonzero(np.diff(picked, prepend=-1))
     first, last = starts[head], starts[np.append(head[1:], len(starts)) - 1]
     text = np.searchsorted(bounds, first, "right") - 1
-    digest = hashes(first, last + unit.window)
-    return text, first - bounds[text], last + unit.window - bounds[text], gram_hashes[picked[head]].view(np.int64), digest.view(np.int64)
+    end, place, side = last + unit.window, picked[head], (unit.window - unit.gram) // 2
+    digest = hashes(first, end)
+    before = np.where(place - side >= first, hashes(np.maximum(place - side, 0), place + unit.gram), digest)
+    after = np.where(place + unit.gram + side <= end, hashes(place, np.minimum(place + unit.gram + side, bounds[-1])), digest)
+    return (text, first - bounds[text], end - bounds[text], gram_hashes[place].view(np.int64), digest.view(np.int64),
+            (before >> np.uint64(32)).astype(np.uint32).view(np.int32), (after >> np.uint64(32)).astype(np.uint32).view(np.int32))
 
 
 def stretches(docs: DataFrame, unit: Unit) -> DataFrame:
@@ -103,12 +115,13 @@ def stretches(docs: DataFrame, unit: Unit) -> DataFrame:
         marks = _marks(common)
         for batch in batches:
             for block in text_blocks(batch.column(1)):
-                text, start, end, anchor, digest = _stretches(block, unit, marks)
+                text, start, end, anchor, digest, before, after = _stretches(block, unit, marks)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(text + block.first)), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)),
-                     pa.array(anchor), pa.array(digest)], ["id", "start", "end", "anchor", "digest"])
+                     pa.array(anchor), pa.array(digest), pa.array(before.astype(np.int32)), pa.array(after.astype(np.int32))],
+                    ["id", "start", "end", "anchor", "digest", "before", "after"])
 
-    return docs.mapInArrow(run, "id long, start int, end int, anchor long, digest long")
+    return docs.mapInArrow(run, "id long, start int, end int, anchor long, digest long, before int, after int")
 
 
 def _texts(docs: DataFrame, kinds: DataFrame, unit: Unit) -> DataFrame:
@@ -139,6 +152,11 @@ def _texts(docs: DataFrame, kinds: DataFrame, unit: Unit) -> DataFrame:
         run, "anchor long, digest long, copies long, id long, start int, text binary")
 
 
+def _count_by(*keys: str) -> Column:
+    """How many rows share the keys."""
+    return F.count("*").over(Window.partitionBy(*keys))
+
+
 Finder = Callable[[list[bytes], np.ndarray], list[list[tuple[int, int]]]]
 
 
@@ -150,11 +168,13 @@ def recurring_ranges(docs: DataFrame, unit: Unit, find: Finder, once_kept: bool)
     ``find`` then judges the first copy of each text, and further copies go whole.
     """
     docs = docs.select(F.col("id").cast("long"), "text").filter("text IS NOT NULL")
-    found = stretches(docs, unit)
-    often = found.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
-    found = written(found.join(often, "anchor"), "stretches")
-    kinds = written(found.groupBy("anchor", "digest")
-                    .agg(F.count("*").alias("copies"), F.min(F.struct("id", "start", "end")).alias("first")), "stretch-kinds")
+    found = written(stretches(docs, unit).withColumn("n", _count_by("anchor")).filter("n > 1").drop("n"), "stretches")
+    kinds = (found.groupBy("anchor", "digest")
+             .agg(F.count("*").alias("copies"), F.min(F.struct("id", "start", "end")).alias("first"),
+                  F.min("before").alias("before"), F.min("after").alias("after"))
+             .repartition("anchor").withColumn("n_before", _count_by("anchor", "before")).withColumn("n_after", _count_by("anchor", "after")))
+    kinds = written(kinds.select("anchor", "digest", "copies", "first", F.expr("n_before > 1 OR n_after > 1").alias("related"))
+                    .filter("related OR copies > 1"), "stretch-kinds")
 
     def examine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _by_anchor(batches):
@@ -165,8 +185,14 @@ def recurring_ranges(docs: DataFrame, unit: Unit, find: Finder, once_kept: bool)
             yield pa.RecordBatch.from_arrays(columns, ["digest", "found", "first_id", "first_start"])
 
     range_list = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-    verdicts = (_texts(docs, kinds, unit).repartition("anchor").sortWithinPartitions("anchor")
-                .mapInArrow(examine, "digest long, found array<struct<start: int, end: int>>, first_id long, first_start int"))
+    verdict = "digest long, found array<struct<start: int, end: int>>, first_id long, first_start int"
+    open_kinds = kinds.filter("related") if once_kept else kinds
+    verdicts = (_texts(docs, open_kinds, unit).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(examine, verdict))
+    if once_kept:
+        # No window occurs twice within a stretch, so the first of mere copies stays whole.
+        nothing = F.array().cast("array<struct<start: int, end: int>>")
+        verdicts = verdicts.unionByName(kinds.filter("NOT related").select(
+            "digest", nothing.alias("found"), F.col("first.id").alias("first_id"), F.col("first.start").alias("first_start")))
     verdicts = written(verdicts, "stretch-verdicts")
     if once_kept:
         is_first = (F.col("id") == F.col("first_id")) & (F.col("start") == F.col("first_start"))
