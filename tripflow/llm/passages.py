@@ -64,8 +64,18 @@ def common_grams(docs: DataFrame, unit: Unit) -> np.ndarray:
                 often = counts >= COMMON_IN_BLOCK
                 yield pa.RecordBatch.from_arrays([pa.array(grams[often].view(np.int64)), pa.array(counts[often].astype(np.int64))], ["gram", "n"])
 
-    counted = docs.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    return counted.orderBy(F.desc("n"), "gram").limit(MOST_COMMON).select("gram").toPandas()["gram"].to_numpy(np.int64).view(np.uint64)
+    counted = written(docs.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "common-grams")
+    # Eight levels for each doubling of the count: few rows, whatever the size of the corpus.
+    level = F.floor(8 * F.log2("n"))
+    least, total = None, 0
+    for row in counted.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        total += row["count"]
+        if total > MOST_COMMON:
+            break
+        least = row.level
+    if least is None:
+        return np.zeros(0, np.uint64)
+    return counted.filter(level >= least).select("gram").toPandas()["gram"].to_numpy(np.int64).view(np.uint64)
 
 
 def _marks(common: np.ndarray) -> np.ndarray:
