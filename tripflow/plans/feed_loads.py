@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from tripflow.functions.text import split_fields, utf8_text
 from tripflow.functions.time import parse_timestamp
 from tripflow.operators.joins import broadcast_if_small
+from tripflow.operators.messages import message_digest
 from tripflow.schemas import GREEN_TOPIC, TRIP_TABLE, TRIP_TEXT_LIMITS
 from tripflow.sources import warehouse
 from tripflow.sources.tables import read_table
@@ -26,12 +27,6 @@ _DECIMAL = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *$"
 _PLACE = ("partition", "offset")
 
 
-def message_digest() -> Column:
-    """One text per distinct key and value; NULL and empty are different."""
-    parts = [F.coalesce(F.sha2(name, 256), F.lit("-")) for name in ("key", "value")]
-    return F.sha2(F.concat_ws("/", *parts), 256)
-
-
 def declared_field(text: Column, field: T.StructField) -> tuple[Column, Column]:
     """A message field as its column's value, and whether it fits; an empty field is NULL and fits.
 
