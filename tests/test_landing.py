@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions import csv
 from tripflow.operators import csv_records as rec
+from tripflow.plans import declared_tables as dt
 from tripflow.plans import landing_scans as ls
 from tripflow.plans import monthly_loads as ml
 from tripflow.plans import warehouse_loads as wl
@@ -300,3 +301,63 @@ def test_catalog_table_with_declared_lengths(spark, scratch):
     finally:
         spark.sql("DROP TABLE IF EXISTS zone_lookup_declared")
         spark.sql("DROP TABLE IF EXISTS trip_declared")
+
+
+def test_sync_writes_only_months_whose_files_changed(spark, scratch, monkeypatch):
+    def deliver(root, months):
+        for month, totals in months.items():
+            write(root, f"yellow/b1/yellow_tripdata_2019-{month}.csv.gz", [YELLOW_HEADER, *(yellow_line(f"2019-{month}-02 10:00:00", total=t) for t in totals)])
+
+    first, second, table = f"{scratch}/first", f"{scratch}/second", f"{scratch}/yellow"
+    deliver(first, {"01": ["1.5", "1.5"], "02": ["2"], "03": ["3", ""], "04": ["4"], "05": []})
+    deliver(second, {"01": ["1.5", "1.5"], "02": [], "04": ["4", "5"], "05": [], "06": [""]})
+    found = ml.sync_months(spark, first, table)
+    assert {r.month[5:]: (r.action, r.rows_before, r.rows_after) for r in found.collect()} == {
+        "01": ("loaded", 0, 2), "02": ("loaded", 0, 1), "03": ("loaded", 0, 2), "04": ("loaded", 0, 1), "05": ("loaded", 0, 0)}
+
+    written = []
+    load = ml.load_months
+    monkeypatch.setattr(ml, "load_months", lambda spark, root, table, months: written.append(list(months)) or load(spark, root, table, months))
+    found = ml.sync_months(spark, second, table)
+    assert {r.month[5:]: tuple(r)[1:] for r in found.collect()} == {
+        "01": ("unchanged", 2, 2, 3.0, 3.0), "02": ("replaced", 1, 0, 2.0, None), "03": ("emptied", 2, 0, 3.0, None),
+        "04": ("replaced", 1, 2, 4.0, 9.0), "05": ("unchanged", 0, 0, None, None), "06": ("loaded", 0, 1, None, None)}
+    assert written == [["2019-02", "2019-03", "2019-04", "2019-06"]]
+    again = {r.month[5:]: r.action for r in ml.sync_months(spark, second, table).collect()}
+    assert again == dict.fromkeys(["01", "02", "04", "05", "06"], "unchanged") and len(written) == 1
+
+
+def test_file_digest_knows_order_and_repeats(spark):
+    files = {"same": "ab", "also": "ab", "turned": "ba", "twice": "aabb", "none": ""}
+    rows = [(name, i, line) for name, lines in files.items() for i, line in enumerate(["header", *lines], 1)]
+    digest = {r.source_file: r.digest for r in ml.file_digests(spark.createDataFrame(rows, "source_file string, line_no bigint, line string")).collect()}
+    assert digest["same"] == digest["also"] and len(set(digest.values())) == 4
+
+
+def test_bad_lines_are_set_aside_whole(spark, scratch):
+    landing = f"{scratch}/landing"
+    zones = ['1,"A","One","x"', '2,"B","Two","x"', '3,"B","Three","x"', '3,"B","Three again","x"', f'4,"C","{"n" * 256}","x"', ',"D","No id","x"']
+    write(landing, ls.ZONE_FILE, ["LocationID,Borough,Zone,service_zone", *zones])
+    trips = [green_line(), green_line(), green_line(pu="3"), green_line(vendor="x", flag="NN"), "1,2", green_line(do="")]
+    write(landing, "green/b1/green_tripdata_2019-01.csv", [GREEN_HEADER, *trips])
+    write(landing, "green/b1/green_tripdata_2019-02.csv", [GREEN_HEADER])
+    database, location = dt.new_database(spark)
+    found = {r.source_file: tuple(r)[1:] for r in dt.load_setting_aside(spark, database, location, landing).collect()}
+    assert found == {ls.ZONE_FILE: (6, 2, 4, None), "green/b1/green_tripdata_2019-01.csv": (6, 3, 3, 28.65),
+                     "green/b1/green_tripdata_2019-02.csv": (0, 0, 0, None)}
+    assert sorted(r.location_id for r in spark.table(f"{database}.taxi_zone").collect()) == [1, 2]
+    assert spark.table(f"{database}.trip").count() == 3
+    aside = {(r.source_file[:5], r.line_no): (r.line, sorted(v.violation for v in r.violations)) for r in spark.table(f"{database}.set_aside").collect()}
+    assert aside["green", 4] == (trips[2], ["unknown_zone"])
+    assert aside["green", 5] == (trips[3], ["bad_value", "too_long"])
+    assert aside["green", 6] == ("1,2", ["field_count"]) and len(aside) == 7
+
+
+def test_declared_tables_keep_lengths_and_rows(spark, sf0001):
+    found = dt.trip_table_create(spark, sf0001).collect()
+    zones = [tuple(r)[1:] for r in sorted(found) if r.table_name == "taxi_zone"]
+    n = spark.read.parquet(f"{sf0001}/taxi_zone.parquet").count()
+    assert zones == [(0, "location_id", "int", None, n), (1, "borough", "varchar", 255, n), (2, "zone", "varchar", 255, n), (3, "service_zone", "varchar", 255, n)]
+    trip = {r.column_name: (r.position, r.data_type, r.max_length, r.row_count) for r in found if r.table_name == "trip"}
+    assert len(trip) == 20 and trip["store_and_fwd_flag"] == (3, "char", 1, 0)
+    assert trip["lpep_pickup_datetime"] == (1, "timestamp_ntz", None, 0) and trip["congestion_surcharge"] == (19, "float", None, 0)

@@ -16,10 +16,10 @@ import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.plans import (feed_loads, feed_reports, feed_streams, landing_scans, monthly_loads, trip_reports,
-                            warehouse_loads)
+from tripflow.plans import (declared_tables, demand_reports, feed_loads, feed_reports, feed_streams, landing_scans,
+                            monthly_loads, trip_reports, warehouse_loads)
 
-MODULES = (trip_reports, feed_loads, feed_reports, feed_streams, landing_scans, warehouse_loads, monthly_loads)
+MODULES = (trip_reports, demand_reports, declared_tables, feed_loads, feed_reports, feed_streams, landing_scans, warehouse_loads, monthly_loads)
 
 
 def jobs() -> dict:

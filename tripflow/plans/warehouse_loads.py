@@ -33,12 +33,13 @@ class LoadResult:
     rows_written: int
 
 
-def _zone_parsed(spark: SparkSession, landing_root: str) -> DataFrame:
+def zone_lines(spark: SparkSession, landing_root: str) -> DataFrame:
+    """All zone lookup data lines parsed once, with field values, checkpointed for the checks and the write."""
     return rec.parsed_lines(read_lines(spark, landing_root, ZONE_FILE), with_values=True).checkpoint()
 
 
 def _zone_records(spark: SparkSession, landing_root: str) -> DataFrame:
-    return rec.split_parsed(_zone_parsed(spark, landing_root))[0]
+    return rec.split_parsed(zone_lines(spark, landing_root))[0]
 
 
 def zone_key_rows(recs: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def load_zone_lookup(spark: SparkSession, landing_root: str, zone_table: str) ->
     """Create the zone table if absent, then load the lookup file all or nothing."""
     warehouse.create_if_absent(spark, zone_table, ZONE_TABLE)
     existing = warehouse.read_at(spark, zone_table, ZONE_TABLE)
-    parsed = _zone_parsed(spark, landing_root)
+    parsed = zone_lines(spark, landing_root)
     found = zone_violations(parsed, existing).checkpoint()
     if not found.isEmpty():
         return LoadResult(found, 0)
@@ -97,7 +98,7 @@ def green_violations(parsed: DataFrame, zone_keys: DataFrame) -> DataFrame:
     """Green trip line violations: field count, type, length and unknown zones.
 
     ``parsed`` is every data line with its tokens and values (see
-    :func:`_green_parsed`).  A line without exactly one field per column is
+    :func:`green_lines`).  A line without exactly one field per column is
     reported once as ``field_count``; its fields are not bound to columns,
     so they get no further checks.  Width, type and length come from one
     pass over the lines; zone references from one anti join.
@@ -109,21 +110,21 @@ def green_violations(parsed: DataFrame, zone_keys: DataFrame) -> DataFrame:
     return lines.unionByName(refs)
 
 
-def _green_parsed(spark: SparkSession, landing_root: str, month: str) -> DataFrame:
+def green_lines(spark: SparkSession, landing_root: str, month: str) -> DataFrame:
     """All green data lines parsed once, with field values, checkpointed for the checks and the write."""
     return rec.parsed_lines(read_lines(spark, landing_root, green_files(month)), with_values=True).checkpoint()
 
 
 def _green_records(spark: SparkSession, landing_root: str, month: str) -> tuple[DataFrame, DataFrame]:
     """Green records with their field values, and unparsable lines."""
-    return rec.split_parsed(_green_parsed(spark, landing_root, month))
+    return rec.split_parsed(green_lines(spark, landing_root, month))
 
 
 def load_green_trips(spark: SparkSession, landing_root: str, zones: DataFrame, trip_table: str,
                      month: str = "2019-01") -> LoadResult:
     """Create the trip table if absent, then append all green files only if none has a violation."""
     warehouse.create_if_absent(spark, trip_table, TRIP_TABLE)
-    parsed = _green_parsed(spark, landing_root, month)
+    parsed = green_lines(spark, landing_root, month)
     found = green_violations(parsed, zones).checkpoint()
     if not found.isEmpty():
         return LoadResult(found, 0)
@@ -179,7 +180,7 @@ def initial_load(spark: SparkSession, landing_root: str, warehouse_dir: str,
     create_warehouse_tables(spark, warehouse_dir)
     zone = load_zone_lookup(spark, landing_root, zone_table)
     zones = warehouse.read_at(spark, zone_table, ZONE_TABLE)
-    parsed = _green_parsed(spark, landing_root, month)
+    parsed = green_lines(spark, landing_root, month)
     recs, _bad = rec.split_parsed(parsed)
     found = green_violations(parsed, zones).checkpoint()
     per_file = found.groupBy("source_file").agg(F.count(F.lit(1)).alias("violation_count")).checkpoint()

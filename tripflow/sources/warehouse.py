@@ -84,7 +84,7 @@ def column_ddl(schema: T.StructType, lengths: dict[str, int] | None = None,
         elif f.name in lengths:
             sql_type = f"VARCHAR({lengths[f.name]})"
         else:
-            sql_type = f.dataType.simpleString().upper()
+            sql_type = f.dataType.simpleString()
         cols.append(f"`{f.name}` {sql_type}")
     return ", ".join(cols)
 
