@@ -236,9 +236,8 @@ def test_without_proposals_the_certain_spans_stay(docs):
     assert by_id(personal_data.personal_data(spans, None))[7].spans == by_id(spans)[7].found
 
 
-def test_rare_credentials_are_learned_and_kept_without_a_judge(spark, monkeypatch):
+def test_rare_credentials_are_learned_and_kept_without_a_judge(spark):
     # The keys and passwords are made up for this test.
-    monkeypatch.setattr(personal_data, "TRAINING_SPANS", 400)
     digest = [hashlib.sha256(str(i).encode()).hexdigest()[:40] for i in range(120)]
     rows = [(i, f"the token = {d} works") for i, d in enumerate(digest)] + [(i, f"see part-of-section-{i} here") for i in range(1000, 21000)]
     rows += [(50000, f"found {digest[1]} there")]
@@ -252,6 +251,16 @@ def test_rare_credentials_are_learned_and_kept_without_a_judge(spark, monkeypatc
     assert all(len(row.spans) == 1 for row in personal_data.personal_data(only_marked, None).collect())
 
 
+def test_trees_are_fitted_to_every_proposal(spark):
+    # Made-up proposals, no two alike: marked ones are long, others short.
+    names = personal_data.FEATURES
+    features = F.array(*(F.lit(0.0) if name != "length" else F.when(F.col("id") % 3 == 0, 1e6).otherwise(0.0) + F.col("id") for name in names))
+    span = F.struct(F.lit("secret").alias("kind"), F.lit(0).alias("start"), F.lit(9).alias("end"), (F.col("id") % 3 == 0).alias("marked"), features.alias("features"))
+    model, thresholds = personal_data.fit_judge(spark.range(60_000).select(F.col("id").alias("doc_id"), F.array(span).alias("proposed")))
+    root = model.stages[-1].trees[0]._call_java("rootNode")
+    assert root.impurityStats().rawCount() == 60_000 and set(thresholds) == {"secret"}
+
+
 def test_long_credentials_are_reported_whole(spark):
     # Made up for this test.
     named, late_digit = "token=" + "aB3-" * 100, "x" * 300 + "7" + "y" * 300

@@ -5,8 +5,9 @@ Beyond them, generators with high recall propose credentials, phone numbers
 without a country code, social security and account numbers, names people give
 for themselves and street addresses.  Proposals that a cue word or their own
 form marks always count.  For the others, gradient-boosted trees over a span's
-format and context score the proposals, and a threshold for each kind, chosen
-on held-out spans, decides.  Accepted proposals that overlap become one span.
+format and context score the proposals, and a threshold for each kind decides.
+Trees and thresholds come from all proposals.  Accepted proposals that overlap
+become one span.
 """
 
 from __future__ import annotations
@@ -71,10 +72,9 @@ _CONTEXT = 24
 FEATURES = ["kind_number", "length", "digits", "upper", "lower", "entropy", "hex", "changes", "groups",
             "context_letters", "context_digits"]
 JUDGED_KINDS = ["secret", "phone", "account"]
-#: Proposals used to fit the trees and their thresholds: equal numbers of marked
-#: and other ones of each kind, chosen by hash.
-TRAINING_SPANS = 20_000
 MIN_PRECISION = 0.98
+#: Steps between 0 and 1 at which a threshold may lie.
+SCORE_LEVELS = 10_000
 
 
 def passes_luhn(digits: str) -> bool:
@@ -203,41 +203,44 @@ def fit_judge(spans: DataFrame, id_col: str = "doc_id") -> tuple[PipelineModel,
     """Trees that tell personal data from other spans by form, and a threshold for each kind.
 
     Cue words and telling forms provide the labels; cue words are not features, so
-    the trees also recognise spans that nothing marks.  Marked and other
-    proposals of each kind are sampled apart, so that rare ones are always among
-    them, and each counts for as many as it stands for.  A quarter is held out;
-    a kind's threshold lies just below the lowest score from which on
-    ``MIN_PRECISION`` of its held-out spans are marked.  Kinds that do not hold
-    both classes, or reach that precision nowhere, have no threshold.  Returns
-    None when no kind has one.
+    the trees also recognise spans that nothing marks.  All proposals of the judged
+    kinds take part.  Those with equal features are counted, not repeated, and
+    marked and other ones of each kind weigh the same in all, so that rare ones are
+    learned too.  For the thresholds, each half of the proposals is scored by trees
+    that were fitted to the other half; a kind's threshold lies just below the lowest
+    score from which on ``MIN_PRECISION`` of its proposals are marked.  Kinds that do
+    not hold both classes, or reach that precision nowhere, have no threshold.
+    Returns None when no kind has one, or when a half lacks a class.
     """
     pool = (_one_per_span(spans, id_col).filter(F.col("kind").isin(JUDGED_KINDS))
-            .withColumn("pick", F.xxhash64(id_col, "start", "end")).withColumn("label", F.col("marked").cast("double")))
-    sizes = {(row.kind, row.label): row["count"] for row in pool.groupBy("kind", "label").count().collect()}
+            .groupBy("kind", F.col("marked").cast("double").alias("label"), *FEATURES).agg(F.count("*").alias("size"))
+            .withColumn("half", F.pmod(F.xxhash64(*FEATURES), F.lit(2))).checkpoint())
+    sizes = {(row.kind, row.label): row.total for row in pool.groupBy("kind", "label").agg(F.sum("size").alias("total")).collect()}
     sizes = {(kind, label): size for (kind, label), size in sizes.items() if (kind, 1 - label) in sizes}
     if not sizes:
         return None
-    each = TRAINING_SPANS // len(sizes)
-    parts = [pool.filter((F.col("kind") == kind) & (F.col("label") == label)).orderBy("pick", id_col, "start", "end").limit(each)
-             for kind, label in sorted(sizes)]
-    sample = reduce(DataFrame.unionByName, parts).checkpoint()
-    held_out = F.pmod("pick", F.lit(4)) == 0
-    training = sample.filter(~held_out)
-    if training.select("label").distinct().count() < 2:
+    each = sum(sizes.values()) / len(sizes)
+    balance = F.coalesce(*(F.when((F.col("kind") == kind) & (F.col("label") == label), each / size) for (kind, label), size in sorted(sizes.items())))
+    pool = pool.withColumn("weight", F.col("size") * balance).filter("weight IS NOT NULL")
+    if pool.select("half", "label").distinct().count() < 4:
         return None
-    trees = GBTClassifier(maxIter=10, maxDepth=3, seed=7, labelCol="label", featuresCol="vector")
-    model = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="vector"), trees]).fit(training)
-    scored = (model.transform(sample.filter(held_out))
-              .select("kind", vector_to_array("probability")[1].alias("score"), "label").toPandas().sort_values("score", ascending=False))
-    scored["stands_for"] = [max(1.0, sizes[key] / each) for key in zip(scored.kind, scored.label)]
+    trees = GBTClassifier(maxIter=10, maxDepth=3, seed=7, labelCol="label", featuresCol="vector", weightCol="weight")
+    judge = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="vector"), trees])
+    scored = reduce(DataFrame.unionByName, (
+        judge.fit(pool.filter(F.col("half") != half)).transform(pool.filter(F.col("half") == half))
+        .select("kind", "label", "size", vector_to_array("probability")[1].alias("score")) for half in (0, 1)))
+    # At most SCORE_LEVELS + 1 rows per kind, however many proposals there are.
+    levels = (scored.groupBy("kind", F.floor(F.col("score") * SCORE_LEVELS).alias("level"))
+              .agg(F.min("score").alias("lowest"), F.max("score").alias("highest"), F.sum("size").alias("size"),
+                   F.sum(F.col("size") * F.col("label")).alias("marked")).toPandas().sort_values("level", ascending=False))
     thresholds = {}
-    for kind, rows in scored.groupby("kind"):
-        precise = (rows.label * rows.stands_for).cumsum() / rows.stands_for.cumsum() >= MIN_PRECISION
-        accepted = rows.score[precise & (rows.score > 0.5)]
+    for kind, rows in levels.groupby("kind"):
+        precise = rows.marked.cumsum() / rows["size"].cumsum() >= MIN_PRECISION
+        accepted = rows.lowest[precise & (rows.lowest > 0.5)]
         if len(accepted):
-            below = rows.score[rows.score < accepted.min()]
+            below = rows.highest[rows.highest < accepted.min()]
             thresholds[kind] = max(0.5, float(accepted.min() + below.max()) / 2 if len(below) else 0.5)
-    return (model, thresholds) if thresholds else None
+    return (judge.fit(pool), thresholds) if thresholds else None
 
 
 def personal_data(spans: DataFrame, judge: tuple[PipelineModel, dict[str, float]] | None, id_col: str = "doc_id") -> DataFrame:
