@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
+import corpus_pipeline
 from tripflow.llm import bpe, licences, mixing, personal_data, quality, token_counts
 from tripflow.llm.blocks import text_blocks
 
@@ -295,3 +296,16 @@ def test_many_spans_in_one_text(spark):
     assert len(by_id(report)[1].spans) == 20000
     redacted = by_id(personal_data.redact(docs, report))
     assert redacted[1].text == " and ".join(["<phone>"] * 20000) and redacted[2].text is None and redacted[3].text == ""
+
+
+def test_the_corpus_redacts_by_trees_that_saw_every_proposal(spark, monkeypatch):
+    # The passwords are made up for this test.
+    digest = [hashlib.sha256(str(i).encode()).hexdigest() for i in range(600)]
+    rows = [(i, f"so the password={d[:12 + i % 29]} works" if i % 2 else f"see {'-'.join(['part', 'of'] * (1 + i % 5))}-section-{i}", 0) for i, d in enumerate(digest)]
+    docs = spark.createDataFrame([*rows, (1000, f"found {digest[1][:40]} there", 0)], "doc_id long, text string, n_chars long")
+    judges, fit = [], personal_data.fit_judge
+    monkeypatch.setattr(personal_data, "fit_judge", lambda spans: judges.append(fit(spans)) or judges[-1])
+    redacted = by_id(corpus_pipeline.redact_personal_data(spark, docs, ""))
+    assert redacted[1000].text == "found <secret> there" and redacted[1].text == "so the <secret> works"
+    proposals = personal_data.find_spans(docs).select(F.explode("proposed").alias("p")).select("p.kind", "p.marked", "p.features").distinct().count()
+    assert judges[0][0].stages[-1].trees[0]._call_java("rootNode").impurityStats().rawCount() == proposals

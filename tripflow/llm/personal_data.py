@@ -224,7 +224,8 @@ def fit_judge(spans: DataFrame, id_col: str = "doc_id") -> tuple[PipelineModel,
     pool = pool.withColumn("weight", F.col("size") * balance).filter("weight IS NOT NULL")
     if pool.select("half", "label").distinct().count() < 4:
         return None
-    trees = GBTClassifier(maxIter=10, maxDepth=3, seed=7, labelCol="label", featuresCol="vector", weightCol="weight")
+    # Leaves of some weight keep the trees from learning single unmarked credentials by heart.
+    trees = GBTClassifier(maxIter=10, maxDepth=3, seed=7, labelCol="label", featuresCol="vector", weightCol="weight", minWeightFractionPerNode=0.01)
     judge = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="vector"), trees])
     scored = reduce(DataFrame.unionByName, (
         judge.fit(pool.filter(F.col("half") != half)).transform(pool.filter(F.col("half") == half))
