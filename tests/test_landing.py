@@ -6,6 +6,7 @@ All files here are small made-up CSV files written by the tests.
 from __future__ import annotations
 
 import gzip
+import hashlib
 import os
 
 from pyspark.sql import functions as F
@@ -361,3 +362,11 @@ def test_declared_tables_keep_lengths_and_rows(spark, sf0001):
     trip = {r.column_name: (r.position, r.data_type, r.max_length, r.row_count) for r in found if r.table_name == "trip"}
     assert len(trip) == 20 and trip["store_and_fwd_flag"] == (3, "char", 1, 0)
     assert trip["lpep_pickup_datetime"] == (1, "timestamp_ntz", None, 0) and trip["congestion_surcharge"] == (19, "float", None, 0)
+
+
+def test_lines_of_one_compressed_file_are_spread_over_tasks(spark, scratch):
+    with gzip.open(f"{scratch}/long.csv.gz", "wt") as file:
+        file.writelines(f"{i},{hashlib.sha512(str(i).encode()).hexdigest()}\n" for i in range(1, 80_001))
+    lines = read_lines(spark, scratch, "*.csv.gz")
+    assert lines.select(F.spark_partition_id()).distinct().count() > 1
+    assert lines.where(F.col("line_no") == F.split("line", ",")[0].cast("long")).count() == lines.count() == 80_000

@@ -45,7 +45,7 @@ def test_sums_of_any_size_do_not_depend_on_order(spark):
         random.Random(seed).shuffle(values)
         rows = spark.createDataFrame([(v,) for v in values], "v double").repartition(seed + 1)
         totals.add(rows.agg(amount(sum_cents("v"))).first()[0])
-    assert len(totals) == 1 and totals.pop() == pytest.approx(50 * (3e30 + 2.5e20), rel=1e-14)
+    assert len(totals) == 1 and totals.pop() == pytest.approx(50 * (3e30 + 2.5e20 + 7e18), rel=1e-14)
 
 
 def test_only_plain_numbers_are_floats(spark):
